@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -49,26 +48,53 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, digits: int = 6) -> Counter:
-    cols = df.columns
-    return Counter(tuple(_norm(r[c], digits) for c in cols) for r in df.collect())
+def _split(row):
+    key = tuple(None if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
 
 
-def rows_of_duck(con, sql: str, digits: int = 6) -> tuple[list[str], Counter]:
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, Counter(tuple(_norm(v, digits) for v in row) for row in rel.fetchall())
+def _close(a, b, rel=1e-9, abs_=1e-9):
+    return a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=rel, abs_tol=abs_))
+
+
+def _norm_rows(rows):
+    return [tuple(_norm(v, 12) for v in row) for row in rows]
+
+
+def compare_rows(actual_rows, expected_rows):
+    """(missing, extra) rows after matching float columns with a tolerance."""
+    groups = {}
+    for row in expected_rows:
+        k, f = _split(row)
+        groups.setdefault(k, [[], []])[0].append(f)
+    for row in actual_rows:
+        k, f = _split(row)
+        groups.setdefault(k, [[], []])[1].append(f)
+    missing, extra = [], []
+    for k, (exp, act) in groups.items():
+        exp = sorted(exp, key=lambda t: tuple((x is None, x or 0.0) for x in t))
+        act = sorted(act, key=lambda t: tuple((x is None, x or 0.0) for x in t))
+        for i in range(max(len(exp), len(act))):
+            if i >= len(exp):
+                extra.append((k, act[i]))
+            elif i >= len(act):
+                missing.append((k, exp[i]))
+            elif len(exp[i]) != len(act[i]) or not all(_close(a, b) for a, b in zip(exp[i], act[i])):
+                missing.append((k, exp[i]))
+                extra.append((k, act[i]))
+    return missing, extra
 
 
 def assert_same_rows(df, con, sql: str, digits: int = 6, check_columns: bool = True):
-    """Assert the Spark frame and the SQL return the same bag of rows."""
-    cols, expected = rows_of_duck(con, sql, digits)
+    """Assert the Spark frame and the SQL return the same bag of rows (floats to ~1e-9)."""
+    rel = con.sql(sql)
+    cols = rel.columns
     if check_columns:
         assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    actual = rows_of_spark(df, digits)
-    missing = expected - actual
-    extra = actual - expected
+    expected = _norm_rows(rel.fetchall())
+    actual = _norm_rows([tuple(r) for r in df.collect()])
+    missing, extra = compare_rows(actual, expected)
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
-    return sum(actual.values())
+        f"{len(missing)} rows missing, e.g. {missing[:3]}; {len(extra)} extra, e.g. {extra[:3]}")
+    return len(actual)

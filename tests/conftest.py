@@ -8,9 +8,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
+# Collected timestamps are rendered in the process zone; pin it to the session zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from tidewater.session import build_session
 
 

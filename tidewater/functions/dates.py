@@ -24,8 +24,8 @@ def _c(c: Column | str) -> Column:
 def parse_event_date(c: Column | str) -> Column:
     """Event date parsed per row: day first, else year first; impossible dates give null."""
     c = _c(c)
-    return F.coalesce(F.try_to_date(c, F.lit(DAY_FIRST_PATTERN)),
-                      F.try_to_date(c, F.lit(ISO_DATE_PATTERN)))
+    return F.coalesce(F.try_to_date(c, DAY_FIRST_PATTERN),
+                      F.try_to_date(c, ISO_DATE_PATTERN))
 
 
 def format_event_date(d: Column | str) -> Column:
