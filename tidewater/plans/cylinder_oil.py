@@ -23,6 +23,7 @@ from tidewater.operators.hours import (
     restate_seeded,
 )
 from tidewater.operators.joins import broadcast_if_small, decode_codes
+from tidewater.operators.replay import replay_runs
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2026-12-31"
@@ -187,3 +188,23 @@ def run_cutoff_lost_reports(spark: SparkSession, root: str,
 def run_lag_scope_discrepancy(spark: SparkSession, root: str,
                               run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     return lag_scope_discrepancy(Tables(spark, root).noon_reports, run_date)
+
+
+# ------------------------------------------------------------ daily replay
+
+REPLAY_FIRST_RUN = "2026-07-02"
+REPLAY_LAST_RUN = "2027-01-31"
+
+
+def hours_daily_replay(noon_reports: DataFrame, first_run: str = REPLAY_FIRST_RUN,
+                       last_run: str = REPLAY_LAST_RUN) -> DataFrame:
+    """The history production would hold after running the daily hours job on
+    every day from ``first_run`` to ``last_run``, each run seeing only reports
+    already written.  Computed in one pass (see ``tidewater.operators.replay``)."""
+    kept = kept_reports(noon_reports).select(
+        "eventid", "imono", "reporttime", "spantype", "spantime", "updatedtime")
+    return replay_runs(kept, first_run, last_run).select(*HOURS_COLUMNS)
+
+
+def run_hours_daily_replay(spark: SparkSession, root: str) -> DataFrame:
+    return hours_daily_replay(Tables(spark, root).noon_reports)
