@@ -82,7 +82,7 @@ def replay_runs(reports: DataFrame, first_run: str, last_run: str,
     new_rows = (surviving.withColumn("LastSpanType", F.lag("spantype").over(w))
                          .withColumn("PropHours", propelling_duration("spantime", "LastSpanType")))
     cols = [c for c in HOURS_COLUMNS if c not in ("NewPropHours", "CumuPropHours")]
-    extra = [c for c in reports.columns if c not in cols and c not in ("updatedtime",)]
+    extra = [c for c in reports.columns if c not in cols and c not in ("updatedtime", "eventtype")]
     new_rows = new_rows.select(*cols, *extra)
     if history is not None:
         all_cut = cutoffs.select(F.min("cutoff")).scalar()

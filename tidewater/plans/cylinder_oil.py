@@ -208,3 +208,40 @@ def hours_daily_replay(noon_reports: DataFrame, first_run: str = REPLAY_FIRST_RU
 
 def run_hours_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     return hours_daily_replay(Tables(spark, root).noon_reports)
+
+
+# ------------------------------------------------------- extract per marker
+
+MARKER_COLUMNS = ["run_date", "imono", "reporttime", "eventid", "spantype", "spantime",
+                  "aveoutput", "FeedRate", "vesselname", "VesselKind"]
+
+
+def extract_for_markers(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame,
+                        vessel_info: DataFrame, code_master: DataFrame, markers: DataFrame,
+                        lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The extract once per marker day m (column ``run_date``), each seeing only
+    reports written before midnight of m.
+
+    A report belongs to the extracts of the markers in
+    [written day + 1, report day + lookback_days]; reports are paired with
+    those markers by an equi-join on the day (the marker list is bounded by
+    the calendar and broadcast), then enriched once.
+    """
+    days = F.sequence(F.date_add(F.to_date("updatedtime"), 1),
+                      F.date_add(F.to_date("reporttime"), lookback_days))
+    reports = (noon_reports.where(F.col("eventtype").isin(*KEPT_EVENT_TYPES)
+                                  & F.col("reporttime").isNotNull()
+                                  & (F.date_add(F.to_date("updatedtime"), 1)
+                                     <= F.date_add(F.to_date("reporttime"), lookback_days)))
+                           .withColumn("run_date", F.explode(days)))
+    paired = reports.join(F.broadcast(markers.select("run_date").distinct()), "run_date")
+    directory = vessel_directory(vessel_info, code_master)
+    engine = engine_info.select("eventid", "aveoutput")
+    feed = feed_rate.select("imono", "reporttime", F.col("qa").alias("FeedRate"))
+    out = (paired.select("run_date", "eventid", "imono", "reporttime", "spantime", "spantype")
+                 .join(engine, "eventid", "left")
+                 .join(feed, ["imono", "reporttime"], "left")
+                 .join(broadcast_if_small(directory.select("imono", "vesselname", "VesselKind")),
+                       "imono", "left"))
+    return out.select(*MARKER_COLUMNS)
+

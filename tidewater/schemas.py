@@ -126,6 +126,20 @@ HOURS_HISTORY = _schema(
     ("CumuPropHours", DoubleType()),
 )
 
+# One extract row per control marker day (run_date).
+MARKER_EXTRACT = _schema(
+    ("run_date", DateType()),
+    ("imono", LongType()),
+    ("reporttime", TimestampNTZType()),
+    ("eventid", LongType()),
+    ("spantype", IntegerType()),
+    ("spantime", TimestampNTZType()),
+    ("aveoutput", DoubleType()),
+    ("FeedRate", DoubleType()),
+    ("vesselname", StringType()),
+    ("VesselKind", StringType()),
+)
+
 SOURCE_SCHEMAS = {
     "noon_reports": NOON_REPORTS,
     "engine_info": ENGINE_INFO,
