@@ -27,8 +27,9 @@ from tidewater.operators.consumption import (
     with_reason,
 )
 from tidewater.operators.joins import broadcast_if_small
-from tidewater.schemas import CONSUMPTION_EVENTS
+from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.session import new_work_dir
+from tidewater.sources.files import read_csv_by_header, write_csv
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2027-01-01"
@@ -269,3 +270,16 @@ def run_archive_consumption_drop(spark: SparkSession, root: str, run_date: str =
     archive_drop(_events(spark, root), path, run_date)
     return read_archive(spark, path)
 
+
+
+# ------------------------------------------------------------- CSV round trip
+
+def consumption_csv_roundtrip(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
+    """Write the boiler history as headed CSV and read it back by header name."""
+    write_csv(boiler_history(events), folder)
+    return read_csv_by_header(spark, folder, BOILER_HISTORY)
+
+
+def run_consumption_csv_roundtrip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return consumption_csv_roundtrip(spark, _events(spark, root),
+                                     folder or new_work_dir(spark, "boiler_history_csv"))

@@ -245,3 +245,33 @@ def extract_for_markers(noon_reports: DataFrame, engine_info: DataFrame, feed_ra
                        "imono", "left"))
     return out.select(*MARKER_COLUMNS)
 
+
+
+# ------------------------------------------------------------ daily run
+
+# Report order of the enriched history: ties in time broken by event, then by
+# the joined engine output and feed rate, all ascending with nulls last; rows a
+# repeated registry entry multiplies are then ordered by the registry columns,
+# so the order is total.
+ENRICHED_TIES = ("eventid", "aveoutput", "FeedRate", "vesselname", "VesselKind", "Shipyard",
+                 "OwnedChartered", "Charterer", "DeliveryDate", "ShipManagement", "ME_Name", "ME_Type")
+ENRICHED_HOURS_COLUMNS = EXTRACT_COLUMNS + ["LastSpanType", "PropHours", "NewPropHours", "CumuPropHours"]
+
+
+def seed_enriched_history(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame,
+                          vessel_info: DataFrame, code_master: DataFrame,
+                          run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """A starting history: the enriched reports before midnight of run_date - 1,
+    with hours computed as one batch."""
+    reports = noon_reports.where(F.col("eventtype").isin(*KEPT_EVENT_TYPES)
+                                 & (F.col("reporttime") < day_start(run_date, 1)))
+    enriched = enrich_reports(reports, engine_info, feed_rate,
+                              vessel_directory(vessel_info, code_master))
+    return propelling_hours(enriched.where(F.col("imono").isNotNull()), ENRICHED_TIES)
+
+
+def apply_increment(history: DataFrame, increment: DataFrame) -> DataFrame:
+    """The daily step on the enriched history: lag within the increment, cut the
+    history at the increment's earliest time, recompute the totals."""
+    inc = lag_and_duration(increment.where(F.col("imono").isNotNull()), ENRICHED_TIES)
+    return restate(history, inc, ENRICHED_TIES).select(*ENRICHED_HOURS_COLUMNS)

@@ -12,7 +12,9 @@ from tidewater.operators.hours import KEPT_EVENT_TYPES, kept_reports
 from tidewater.operators.joins import VESSEL_CODE_SPECS, broadcast_if_small
 from tidewater.operators.sequence import chunked_lag, day_chunk
 from tidewater.plans.cylinder_oil import propelling_hours_full
-from tidewater.sources.tables import Tables
+from tidewater.schemas import NOON_REPORTS
+from tidewater.sources.files import read_id_slices
+from tidewater.sources.tables import Tables, table_path
 
 AT_SEA = 3
 # A feed reading this close to a report (either side) counts as a near miss.
@@ -372,3 +374,8 @@ def run_late_report_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_report_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return report_source_reconciliation(t.noon_reports, t.consumption_events)
+
+
+def run_noon_reports_partitioned_read(spark: SparkSession, root: str, slices: int = 8) -> DataFrame:
+    """The report table read as id-range slices; every row exactly once."""
+    return read_id_slices(spark, table_path(root, "noon_reports"), NOON_REPORTS, "eventid", slices)

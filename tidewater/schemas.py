@@ -140,6 +140,34 @@ MARKER_EXTRACT = _schema(
     ("VesselKind", StringType()),
 )
 
+# The cylinder-oil increment written by the daily extract.
+CO_INCREMENT = _schema(
+    ("imono", LongType()),
+    ("vesselname", StringType()),
+    ("VesselKind", StringType()),
+    ("Shipyard", StringType()),
+    ("OwnedChartered", StringType()),
+    ("Charterer", StringType()),
+    ("DeliveryDate", DateType()),
+    ("ShipManagement", StringType()),
+    ("ME_Name", StringType()),
+    ("ME_Type", StringType()),
+    ("reporttime", TimestampNTZType()),
+    ("spantime", TimestampNTZType()),
+    ("spantype", IntegerType()),
+    ("eventid", LongType()),
+    ("aveoutput", DoubleType()),
+    ("FeedRate", DoubleType()),
+)
+
+# The enriched hours history the daily cylinder-oil run publishes.
+ENRICHED_HOURS_HISTORY = StructType(CO_INCREMENT.fields + [
+    StructField("LastSpanType", IntegerType(), True),
+    StructField("PropHours", StringType(), True),
+    StructField("NewPropHours", DoubleType(), True),
+    StructField("CumuPropHours", DoubleType(), True),
+])
+
 SOURCE_SCHEMAS = {
     "noon_reports": NOON_REPORTS,
     "engine_info": ENGINE_INFO,
