@@ -20,7 +20,9 @@ half-year of runs costs one pass instead of one job per day:
   and keep their stored hours.
 
 The cutoff table has one row per run day: its size is set by the run range,
-never by the data, so it is broadcast.
+never by the data.  It is computed once, brought to the driver (at most
+last - first + 1 rows) and joined back by broadcast, so the plan that follows
+does not re-derive it in each of its branches.
 """
 
 from __future__ import annotations
@@ -66,7 +68,9 @@ def replay_runs(reports: DataFrame, first_run: str, last_run: str,
     ``history`` is the starting history (hours columns), empty if None.
     """
     first, last = _date(first_run), _date(last_run)
-    cutoffs = run_cutoffs(reports, first_run, last_run, lookback_days)
+    spark = reports.sparkSession
+    cut_rows = run_cutoffs(reports, first_run, last_run, lookback_days).collect()
+    cutoffs = spark.createDataFrame(cut_rows, "run_day date, cutoff timestamp_ntz, later_cutoff timestamp_ntz")
     x = F.to_date("reporttime")
     d_star = F.least(F.date_add(x, lookback_days), last)
     eligible = (reports.where(F.col("reporttime").isNotNull())
@@ -85,7 +89,7 @@ def replay_runs(reports: DataFrame, first_run: str, last_run: str,
     extra = [c for c in reports.columns if c not in cols and c not in ("updatedtime", "eventtype")]
     new_rows = new_rows.select(*cols, *extra)
     if history is not None:
-        all_cut = cutoffs.select(F.min("cutoff")).scalar()
-        kept = history.where(all_cut.isNull() | (F.col("reporttime") < all_cut))
+        all_cut = min((r["cutoff"] for r in cut_rows), default=None)
+        kept = history if all_cut is None else history.where(F.col("reporttime") < F.lit(all_cut))
         new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
     return with_totals(new_rows, tie_cols)

@@ -68,9 +68,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(commit.path)
 
-    def commit(self, df: DataFrame, progress: str | None) -> Commit:
-        """Write ``df`` as the next version, then record the commit."""
-        current = self.latest()
+    def commit(self, df: DataFrame, progress: str | None, current: Commit | None = None) -> Commit:
+        """Write ``df`` as the next version after ``current`` (the newest commit if
+        not given), then record the commit."""
+        current = current or self.latest()
         version = (current.version + 1) if current else 1
         path = self.new_version_path(version)
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)

@@ -32,9 +32,12 @@ class HoursStreamState:
         self.spark = spark
         self.received = AppendLog(spark, f"{state_root}/received", RECEIVED_SCHEMA)
         self.history = VersionedTable(spark, f"{state_root}/history", HOURS_HISTORY)
+        # This job is the history's only writer, so its newest commit is read
+        # once per start and then tracked in memory.
+        self.current = self.history.latest()
 
     def last_run(self) -> dt.date | None:
-        commit = self.history.latest()
+        commit = self.current
         return dt.date.fromisoformat(commit.progress) if commit and commit.progress else None
 
     def apply_runs(self, first_run: dt.date, last_run: dt.date,
@@ -43,12 +46,11 @@ class HoursStreamState:
         if first_run > last_run:
             return
         received = kept_reports(self.received.read()).dropDuplicates(["eventid"])
-        current = self.history.latest()
-        start = self.history.read(current) if current else None
+        start = self.history.read(self.current) if self.current else None
         new = replay_runs(received, str(first_run), str(last_run), history=start)
         if before_commit is not None:
             before_commit(last_run)
-        self.history.commit(new.select(*HOURS_COLUMNS), str(last_run))
+        self.current = self.history.commit(new.select(*HOURS_COLUMNS), str(last_run), self.current)
 
 
 def run_hours_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
