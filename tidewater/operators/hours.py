@@ -28,6 +28,8 @@ HOURS_COLUMNS = ["eventid", "imono", "reporttime", "spantype", "spantime",
                  "LastSpanType", "PropHours", "NewPropHours", "CumuPropHours"]
 
 _CHUNK = "__chunk"
+# Exact running total of propelling seconds, as kept by the streamed history.
+CUMU_SECONDS_TYPE = "decimal(38,6)"
 _SECONDS = "__prop_seconds"
 _CUMU_SECONDS = "__cumu_seconds"
 
@@ -60,16 +62,27 @@ def with_prop_hours(df: DataFrame) -> DataFrame:
     return df.withColumn("PropHours", propelling_duration("spantime", "LastSpanType"))
 
 
-def with_totals(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
+def with_totals(df: DataFrame, tie_cols: Sequence[str] = ("eventid",),
+                carry: DataFrame | None = None, keep_seconds: bool = False) -> DataFrame:
     """(Re)compute ``NewPropHours`` from ``PropHours`` and the per-vessel running
-    ``CumuPropHours``.  Exact seconds are summed and divided by 3600 once."""
+    ``CumuPropHours``.  Exact seconds are summed and divided by 3600 once.
+
+    ``carry`` (imono, CarrySeconds) adds each vessel's total from rows before
+    ``df``; ``keep_seconds`` keeps the exact running total as ``CumuSeconds``.
+    """
     tie_cols = list(tie_cols)
     staged = _with_chunk(df.withColumn(_SECONDS, duration_seconds("PropHours")), tie_cols)
     summed = chunked_running_sum(staged, ["imono"], report_order(tie_cols), _CHUNK,
                                  _SECONDS, _CUMU_SECONDS)
-    return (summed.withColumn("NewPropHours", seconds_to_hours(_SECONDS))
-                  .withColumn("CumuPropHours", seconds_to_hours(_CUMU_SECONDS))
-                  .drop(_SECONDS, _CUMU_SECONDS, _CHUNK))
+    cumu = F.col(_CUMU_SECONDS).cast(CUMU_SECONDS_TYPE)
+    if carry is not None:
+        summed = summed.join(carry.select("imono", "CarrySeconds"), "imono", "left")
+        cumu = (cumu + F.coalesce(F.col("CarrySeconds"), F.lit(0))).cast(CUMU_SECONDS_TYPE)
+    out = (summed.withColumn("NewPropHours", seconds_to_hours(_SECONDS))
+                 .withColumn("CumuSeconds", cumu)
+                 .withColumn("CumuPropHours", seconds_to_hours("CumuSeconds"))
+                 .drop(_SECONDS, _CUMU_SECONDS, _CHUNK, "CarrySeconds"))
+    return out if keep_seconds else out.drop("CumuSeconds")
 
 
 def lag_and_duration(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:

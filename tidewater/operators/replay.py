@@ -59,14 +59,11 @@ def run_cutoffs(reports: DataFrame, first_run: str, last_run: str,
     return runs.withColumn("later_cutoff", F.min("cutoff").over(later))
 
 
-def replay_runs(reports: DataFrame, first_run: str, last_run: str,
-                history: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS,
-                tie_cols=("eventid",)) -> DataFrame:
-    """History after applying the daily runs first_run..last_run in order.
-
-    ``reports`` are kept reports with ``updatedtime`` (each report once);
-    ``history`` is the starting history (hours columns), empty if None.
-    """
+def replay_increments(reports: DataFrame, first_run: str, last_run: str,
+                      lookback_days: int = LOOKBACK_DAYS, tie_cols=("eventid",)):
+    """(rows, cutoff): the increment rows that survive the runs first_run..last_run,
+    with LastSpanType and PropHours, and the smallest cutoff of those runs (None
+    if every run was empty).  History rows at or after the cutoff are replaced."""
     first, last = _date(first_run), _date(last_run)
     spark = reports.sparkSession
     cut_rows = run_cutoffs(reports, first_run, last_run, lookback_days).collect()
@@ -87,9 +84,19 @@ def replay_runs(reports: DataFrame, first_run: str, last_run: str,
                          .withColumn("PropHours", propelling_duration("spantime", "LastSpanType")))
     cols = [c for c in HOURS_COLUMNS if c not in ("NewPropHours", "CumuPropHours")]
     extra = [c for c in reports.columns if c not in cols and c not in ("updatedtime", "eventtype")]
-    new_rows = new_rows.select(*cols, *extra)
+    return new_rows.select(*cols, *extra), min((r["cutoff"] for r in cut_rows), default=None)
+
+
+def replay_runs(reports: DataFrame, first_run: str, last_run: str,
+                history: DataFrame | None = None, lookback_days: int = LOOKBACK_DAYS,
+                tie_cols=("eventid",)) -> DataFrame:
+    """History after applying the daily runs first_run..last_run in order.
+
+    ``reports`` are kept reports with ``updatedtime`` (each report once);
+    ``history`` is the starting history (hours columns), empty if None.
+    """
+    new_rows, all_cut = replay_increments(reports, first_run, last_run, lookback_days, tie_cols)
     if history is not None:
-        all_cut = min((r["cutoff"] for r in cut_rows), default=None)
         kept = history if all_cut is None else history.where(F.col("reporttime") < F.lit(all_cut))
         new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
     return with_totals(new_rows, tie_cols)

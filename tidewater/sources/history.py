@@ -10,12 +10,13 @@ that fails before its commit leaves the previous version current.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = StructType([
@@ -141,3 +142,99 @@ class AppendLog:
             return self.spark.createDataFrame([], self.schema)
         return (self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
                 .parquet(*paths))
+
+
+SEGMENTED_COMMIT_SCHEMA = StructType([
+    StructField("version", LongType(), False),
+    StructField("segments", ArrayType(StructType([
+        StructField("path", StringType(), False),
+        StructField("before", DateType(), True),
+    ])), False),
+    StructField("progress", StringType(), True),
+])
+
+
+@dataclass(frozen=True)
+class SegmentedCommit:
+    version: int
+    segments: tuple[tuple[str, dt.date | None], ...]
+    progress: str | None
+
+
+class SegmentedHistory:
+    """A versioned history whose versions share their unchanged days.
+
+    Rows are stored in segments partitioned by a day column.  A version is a
+    list of (segment, before) pairs: the segment's rows of days before
+    ``before`` (all rows when it is null).  Rewriting a history's tail writes
+    one new segment holding the days from a given day on, and bounds every
+    earlier segment by that day, so the cost of a commit follows the tail, not
+    the whole history.  After ``max_segments`` segments the next commit writes
+    the whole history as one segment again.  Commits are atomic as in
+    ``VersionedTable``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_column: str,
+                 max_segments: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.day_column = day_column
+        self.max_segments = max_segments
+        self.stored_schema = StructType(schema.fields + [StructField(day_column, DateType(), True)])
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def latest(self) -> SegmentedCommit | None:
+        try:
+            records = self.spark.read.schema(SEGMENTED_COMMIT_SCHEMA).parquet(self.commits_path)
+            row = records.orderBy(F.desc("version")).limit(1).collect()
+        except AnalysisException:
+            return None
+        if not row:
+            return None
+        r = row[0]
+        return SegmentedCommit(r["version"], tuple((s["path"], s["before"]) for s in r["segments"]),
+                               r["progress"])
+
+    def read(self, commit: SegmentedCommit | None) -> DataFrame:
+        """Rows of a committed version (no rows for None), with the day column."""
+        if commit is None or not commit.segments:
+            return self.spark.createDataFrame([], self.stored_schema)
+        parts = []
+        for path, before in commit.segments:
+            seg = self.spark.read.schema(self.stored_schema).parquet(path)
+            parts.append(seg if before is None else seg.where(F.col(self.day_column) < F.lit(before)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _write_segment(self, df: DataFrame, version: int) -> str:
+        path = f"{self.root}/segments/v{version:08d}-{uuid.uuid4().hex}"
+        (df.select(*self.stored_schema.fieldNames()).write.mode("errorifexists")
+           .partitionBy(self.day_column).parquet(path))
+        return path
+
+    def _record(self, version: int, segments, progress: str | None) -> SegmentedCommit:
+        record = self.spark.createDataFrame(
+            [(version, [{"path": p, "before": b} for p, b in segments], progress)], SEGMENTED_COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+        return SegmentedCommit(version, tuple(segments), progress)
+
+    def commit_tail(self, tail: DataFrame | None, from_day: dt.date | None, progress: str | None,
+                    current: SegmentedCommit | None) -> SegmentedCommit:
+        """Next version: ``current`` up to ``from_day`` plus ``tail`` (the days from
+        ``from_day`` on).  ``tail`` None records progress only."""
+        version = (current.version + 1) if current else 1
+        kept = list(current.segments) if current else []
+        if tail is None:
+            return self._record(version, kept, progress)
+        if len(kept) + 1 > self.max_segments:
+            whole = self.read(current).where(F.col(self.day_column) < F.lit(from_day)).unionByName(
+                tail.select(*self.stored_schema.fieldNames()))
+            return self._record(version, [(self._write_segment(whole, version), None)], progress)
+        bounded = [(p, from_day if b is None or b > from_day else b) for p, b in kept]
+        return self._record(version, bounded + [(self._write_segment(tail, version), None)], progress)

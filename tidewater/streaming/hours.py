@@ -7,6 +7,12 @@ before midnight of d have arrived) in day order, and commits the resulting
 history as a new version together with the last run day applied.  The
 commit is one atomic record, so a batch interrupted before it is redone once
 after a restart and a replayed batch finds its runs already applied.
+
+Only the history's tail changes: the runs replace rows from their earliest
+cutoff on.  A commit therefore writes the days from the cutoff day on (that
+day's earlier rows keep their stored hours), gives the new rows each vessel's
+exact carried total, and reuses the stored days before it.  Only received
+reports that the due runs can fetch are read.
 """
 
 from __future__ import annotations
@@ -16,13 +22,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from tidewater.operators.hours import HOURS_COLUMNS, kept_reports
-from tidewater.operators.replay import replay_runs
+from tidewater.operators.hours import CUMU_SECONDS_TYPE, HOURS_COLUMNS, kept_reports, with_totals
+from tidewater.operators.replay import LOOKBACK_DAYS, replay_increments
 from tidewater.schemas import HOURS_HISTORY, NOON_REPORTS
-from tidewater.sources.history import AppendLog, VersionedTable
+from tidewater.sources.history import AppendLog, SegmentedHistory
 
 RECEIVED_SCHEMA = NOON_REPORTS
+# The stored history keeps each row's exact running total next to the hours.
+STREAM_HISTORY = StructType(HOURS_HISTORY.fields + [StructField("CumuSeconds", DecimalType(38, 6), True)])
+DAY = "report_day"
 
 
 class HoursStreamState:
@@ -31,7 +41,7 @@ class HoursStreamState:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.received = AppendLog(spark, f"{state_root}/received", RECEIVED_SCHEMA)
-        self.history = VersionedTable(spark, f"{state_root}/history", HOURS_HISTORY)
+        self.history = SegmentedHistory(spark, f"{state_root}/history", STREAM_HISTORY, DAY)
         # This job is the history's only writer, so its newest commit is read
         # once per start and then tracked in memory.
         self.current = self.history.latest()
@@ -45,13 +55,30 @@ class HoursStreamState:
         """Apply runs first_run..last_run (both inclusive) to the current history."""
         if first_run > last_run:
             return
-        received = kept_reports(self.received.read()).dropDuplicates(["eventid"])
-        start = self.history.read(self.current) if self.current else None
-        new = replay_runs(received, str(first_run), str(last_run), history=start)
+        fetch_from = str(first_run - dt.timedelta(days=LOOKBACK_DAYS))
+        received = (kept_reports(self.received.read())
+                    .where(F.col("reporttime") >= F.lit(fetch_from).cast("timestamp_ntz"))
+                    .dropDuplicates(["eventid"]))
+        new_rows, cut = replay_increments(received, str(first_run), str(last_run))
         if before_commit is not None:
             before_commit(last_run)
-        self.current = self.history.commit(new.select(*HOURS_COLUMNS), str(last_run), self.current)
-
+        if cut is None:
+            self.current = self.history.commit_tail(None, None, str(last_run), self.current)
+            return
+        old = self.history.read(self.current)
+        before_cut = old.where(F.col("reporttime") < F.lit(cut))
+        carry = before_cut.groupBy("imono").agg(
+            F.max_by("CumuSeconds", F.struct("reporttime", "eventid")).alias("CarrySeconds"))
+        fresh = (with_totals(new_rows, carry=carry, keep_seconds=True)
+                 .withColumn("CumuSeconds", F.col("CumuSeconds").cast(CUMU_SECONDS_TYPE))
+                 .withColumn(DAY, F.to_date("reporttime")))
+        stored = self.history.stored_schema.fieldNames()
+        same_day = before_cut.where(F.col(DAY) == F.lit(cut.date()))
+        tail = same_day.select(*stored).unionByName(fresh.select(*stored))
+        self.current = self.history.commit_tail(tail, cut.date(), str(last_run), self.current)
+
+    def read(self) -> DataFrame:
+        return self.history.read(self.current).select(*HOURS_COLUMNS)
 
 def run_hours_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                      first_run: str, last_run: str, files_per_batch: int = 1,
@@ -81,4 +108,4 @@ def run_hours_stream(spark: SparkSession, landing: str, state_root: str, checkpo
              .trigger(availableNow=True).start())
     query.awaitTermination()
     state.apply_runs(due_from(), last, before_commit)
-    return state.history.read()
+    return state.read()
