@@ -7,12 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session zone (offset timestamps are stored as
-# UTC instants), adaptive execution with skew-join splitting, and no web UI.
+# UTC instants), adaptive execution with skew-join splitting, shuffle
+# partitions sized by data volume rather than by count, and no web UI.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -34,6 +37,14 @@ def build_session(master: str | None = None, app: str = "tidewater",
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes``: enough
+    partitions of about ``target_bytes`` each; adaptive execution then merges
+    the small ones.  Set it as ``spark.sql.shuffle.partitions`` at submit time."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
