@@ -195,3 +195,19 @@ def test_chunked_operators_equal_plain_windows(spark):
 
 def test_hours_columns_order():
     assert HOURS_COLUMNS[:3] == ["eventid", "imono", "reporttime"]
+
+
+def test_one_pass_hours_equal_two_passes(spark):
+    from tidewater.operators.hours import propelling_hours_one_pass, with_totals
+    rng = random.Random(23)
+    rows = []
+    for i in range(4000):
+        imo = 1 if rng.random() < 0.35 else rng.randrange(2, 40)  # vessel 1 is a hot vessel
+        rt = None if rng.random() < 0.02 else dt.datetime(2026, 7, 1) + dt.timedelta(minutes=rng.randrange(300000))
+        span = None if rng.random() < 0.05 else dt.datetime(2026, 7, 1) + dt.timedelta(
+            seconds=rng.randrange(86400), microseconds=rng.choice([0, 0, 250000]))
+        rows.append((i, imo, "5", rt, span, rng.choice([1, 2, 3, 3, 4, None]), dt.datetime(2027, 1, 1)))
+    df = spark.createDataFrame(rows, NOON_REPORTS).drop("eventtype", "updatedtime")
+    one = propelling_hours_one_pass(df).select(*HOURS_COLUMNS)
+    two = with_totals(lag_and_duration(df)).select(*HOURS_COLUMNS)
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0

@@ -29,6 +29,17 @@ def time_of_day_text(t: Column | str) -> Column:
     )
 
 
+def time_of_day_seconds(t: Column | str) -> Column:
+    """Exact seconds of a timestamp's time of day, midnight counting as a full day;
+    the same value ``duration_seconds`` gives for ``time_of_day_text``."""
+    t = _c(t)
+    hms = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast(SECONDS_TYPE)
+    micros = F.date_format(t, "SSSSSS").cast("bigint").cast(SECONDS_TYPE) / F.lit(1_000_000)
+    total = (hms + micros).cast(SECONDS_TYPE)
+    return F.when(t.isNull(), F.lit(None).cast(SECONDS_TYPE)).when(
+        total == 0, F.lit(86400).cast(SECONDS_TYPE)).otherwise(total)
+
+
 def propelling_duration(spantime: Column | str, last_span_type: Column | str) -> Column:
     """Propelling hours text of a report: the span length when the previous span was at sea.
 

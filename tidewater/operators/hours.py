@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.durations import (
+    AT_SEA,
+    SECONDS_TYPE,
     duration_seconds,
     propelling_duration,
     seconds_to_hours,
+    time_of_day_seconds,
 )
 from tidewater.operators.sequence import chunked_lag, chunked_running_sum, day_chunk
 
@@ -85,6 +88,52 @@ def with_totals(df: DataFrame, tie_cols: Sequence[str] = ("eventid",),
     return out if keep_seconds else out.drop("CumuSeconds")
 
 
+def propelling_hours_one_pass(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
+    """LastSpanType, PropHours, NewPropHours and CumuPropHours over ``df`` as one
+    batch, in one chunked pass.
+
+    Within each (vessel, day) chunk one window gives every row its previous
+    span type and the running seconds of the rows after the chunk's first; a
+    chunk summary (last span type, first row's span length, seconds of the
+    other rows) then carries across chunks, since only a chunk's first row
+    depends on the chunk before it.
+    """
+    tie_cols = list(tie_cols)
+    order = report_order(tie_cols)
+    key = ["imono", _CHUNK]
+    zero = F.lit(0).cast(SECONDS_TYPE)
+    w = Window.partitionBy(*key).orderBy(*order)
+    local = (_with_chunk(df, tie_cols)
+             .withColumn("__rn", F.row_number().over(w))
+             .withColumn("__prev", F.lag("spantype").over(w))
+             .withColumn("__tod", F.coalesce(time_of_day_seconds("spantime"), zero))
+             .withColumn("__rest", F.when((F.col("__rn") > 1) & (F.col("__prev") == AT_SEA),
+                                          F.col("__tod")).otherwise(zero))
+             .withColumn("__run", F.sum("__rest").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    chunks = local.groupBy(*key).agg(
+        F.max_by("spantype", F.struct("reporttime", *tie_cols)).alias("__last"),
+        F.max(F.when(F.col("__rn") == 1, F.col("__tod"))).alias("__first_tod"),
+        F.sum("__rest").alias("__rest_sum"))
+    by_chunk = Window.partitionBy("imono").orderBy(_CHUNK)
+    carried = (chunks.withColumn("__carry_type", F.lag("__last").over(by_chunk))
+                     .withColumn("__first_secs", F.when(F.col("__carry_type") == AT_SEA,
+                                                        F.col("__first_tod")).otherwise(zero))
+                     .withColumn("__total", F.col("__rest_sum") + F.col("__first_secs"))
+                     .withColumn("__before", F.sum("__total").over(
+                         by_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+                     .select(*key, "__carry_type", "__first_secs", "__before"))
+    joined = local.join(carried, key, "left")
+    last_type = F.when(F.col("__rn") == 1, F.col("__carry_type")).otherwise(F.col("__prev"))
+    own = F.when(F.col("__rn") == 1, F.col("__first_secs")).otherwise(F.col("__rest"))
+    cumu = F.coalesce(F.col("__before"), zero) + F.col("__first_secs") + F.col("__run")
+    return (joined.withColumn("LastSpanType", last_type)
+                  .withColumn("PropHours", propelling_duration("spantime", "LastSpanType"))
+                  .withColumn("NewPropHours", seconds_to_hours(own))
+                  .withColumn("CumuPropHours", seconds_to_hours(cumu))
+                  .drop(_CHUNK, "__rn", "__prev", "__tod", "__rest", "__run", "__carry_type",
+                        "__first_secs", "__before"))
+
+
 def lag_and_duration(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
     """LastSpanType and PropHours computed within ``df`` alone."""
     return with_prop_hours(with_last_span_type(df, tie_cols))
@@ -92,7 +141,7 @@ def lag_and_duration(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> D
 
 def propelling_hours(reports: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
     """Hours and running totals over ``reports`` as one batch on an empty history."""
-    return with_totals(lag_and_duration(reports, tie_cols), tie_cols)
+    return propelling_hours_one_pass(reports, tie_cols)
 
 
 def increment_cutoff(increment: DataFrame) -> Column:

@@ -25,13 +25,14 @@ JOB_CONF = {
 def build_session(master: str | None = None, app: str = "tidewater",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
+    settings = {**JOB_CONF, **(conf or {})}
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(conf or {})}.items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    for key, value in JOB_CONF.items():
+    for key, value in settings.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
