@@ -29,7 +29,7 @@ from tidewater.operators.consumption import (
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.session import new_work_dir
-from tidewater.sources.files import read_csv_by_header, write_csv
+from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2027-01-01"
@@ -253,9 +253,7 @@ def archive_drop(events: DataFrame, archive_path: str, run_date: str = DEFAULT_R
     partition ``archive_date = run_date - 1``, replacing that partition only.
     The source is only read; removing it is left to the caller once this returns."""
     day = business_date(run_date)
-    rows = events.where(F.col("drop_date") == day).withColumn("archive_date", day)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive_date").parquet(archive_path))
+    archive_batch(events.where(F.col("drop_date") == day), archive_path, "archive_date", day)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import format_event_date, month_start, parse_event_date
@@ -54,41 +54,47 @@ def fleet_silent_vessels(fleet: DataFrame, events: DataFrame) -> DataFrame:
     return fleet_vessels(fleet).join(seen, "IMONo", "left_anti").select("IMONo", "VesselName", "Division")
 
 
-def vessel_day_status(fleet: DataFrame, events: DataFrame, days: DataFrame) -> DataFrame:
-    """Every fleet vessel on every day of ``days`` (column ``day``), 'ok' or 'missing'.
+def vessel_day_status(fleet: DataFrame, events: DataFrame, days: Column) -> DataFrame:
+    """Every fleet vessel on every day of ``days`` (an array of dates), 'ok' or 'missing'.
 
-    The day list is bounded by the calendar, not by the data; it reaches every
-    task as one scalar-subquery array that each fleet vessel explodes.
+    The day list is bounded by the calendar, not by the data; each fleet
+    vessel explodes it, so no join forms the vessel x day grid.
     """
     vessels = fleet_vessels(fleet)
-    day_list = days.select(F.sort_array(F.collect_set("day"))).scalar()
-    grid = vessels.select("Division", "IMONo", "VesselName", F.explode(day_list).alias("day"))
+    grid = vessels.select("Division", "IMONo", "VesselName", F.explode(days).alias("day"))
     status = grid.join(reported_days(events), ["IMONo", "day"], "left")
     return status.select(
         "Division", "IMONo", F.col("VesselName").alias("Vessel Name"), "day",
         F.when(F.col("machines") > 0, F.lit(OK)).otherwise(F.lit(MISSING)).alias("Report Status"))
 
 
-def calendar(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
-    """One row per day from ``first_day`` to ``last_day`` inclusive."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(first_day).cast("date"),
-                                                      F.lit(last_day).cast("date"))).alias("day"))
+def calendar(first_day: str, last_day: str) -> Column:
+    """The days from ``first_day`` to ``last_day`` inclusive, as an array."""
+    return F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
 
 
-def monthly_missing_rate(spark: SparkSession, fleet: DataFrame, events: DataFrame,
+def monthly_missing_rate(fleet: DataFrame, events: DataFrame,
                          first_day: str = DEFAULT_FIRST_DAY, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Share of fleet vessel-days without a report, per division and month."""
-    k = vessel_day_status(fleet, events, calendar(spark, first_day, last_day))
+    k = vessel_day_status(fleet, events, calendar(first_day, last_day))
     missing = (F.col("Report Status") == MISSING).cast("long")
     agg = k.groupBy("Division", month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("vessel_days"), F.sum(missing).alias("missing_days"))
     return agg.withColumn("missing_rate", F.col("missing_days") / F.col("vessel_days"))
 
 
-def missing_report_long(events: DataFrame, fleet: DataFrame) -> DataFrame:
-    """The long status record over every reported date of the feed: one row per
-    fleet vessel and date, with the date written dd-MM-yyyy."""
-    days = reported_days(events).select("day").distinct()
+def reported_dates(events: DataFrame, limit: int = MAX_MATRIX_DATES) -> list[dt.date]:
+    """The parsed event dates the feed reports, in calendar order (at most ``limit`` + 1)."""
+    rows = reported_days(events).select("day").distinct().orderBy("day").limit(limit + 1).collect()
+    return [r["day"] for r in rows]
+
+
+def missing_report_long(events: DataFrame, fleet: DataFrame,
+                        dates: list[dt.date] | None = None) -> DataFrame:
+    """The long status record: one row per fleet vessel and date (every reported
+    date of the feed by default), with the date also written dd-MM-yyyy."""
+    dates = reported_dates(events) if dates is None else dates
+    days = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
     status = vessel_day_status(fleet, events, days)
     return status.select("Division", "IMONo", "Vessel Name",
                          format_event_date("day").alias("Event Date"), "day", "Report Status")
@@ -101,12 +107,10 @@ def missing_report_matrix(events: DataFrame, fleet: DataFrame,
     Without ``dates`` the reported dates are listed first; the list is bounded
     by the calendar and checked against Spark's pivot limit.
     """
-    long = missing_report_long(events, fleet)
-    if dates is None:
-        rows = long.select("day").distinct().orderBy("day").limit(MAX_MATRIX_DATES + 1).collect()
-        dates = [r["day"] for r in rows]
+    dates = reported_dates(events) if dates is None else sorted(dates)
     if len(dates) > MAX_MATRIX_DATES:
         raise ValueError("too many dates for one matrix; pivot a bounded range")
+    long = missing_report_long(events, fleet, dates)
     names = [d.strftime("%d-%m-%Y") for d in dates]
     matrix = (long.groupBy("Division", "IMONo", "Vessel Name")
                   .pivot("Event Date", names).agg(F.min("Report Status")))
@@ -122,7 +126,7 @@ def run_fleet_silent_vessels(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monthly_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return monthly_missing_rate(spark, t.fleet, t.consumption_events)
+    return monthly_missing_rate(t.fleet, t.consumption_events)
 
 
 def run_missing_report_matrix(spark: SparkSession, root: str) -> DataFrame:
