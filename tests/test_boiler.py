@@ -104,3 +104,37 @@ def test_missing_report_matrix_shape(spark, sf001):
     assert keys == sorted(keys)
     cells = m.select(F.explode(F.array(*[F.col(f"`{c}`") for c in date_cols]))).distinct().collect()
     assert {r[0] for r in cells} <= {"ok", "missing"}
+
+
+def test_boiler_job_appends_each_drop_once(spark, sf001, scratch):
+    import os
+    from tidewater.sources.tables import Tables
+    events = Tables(spark, sf001).consumption_events
+    root = os.path.join(scratch, "boiler-job")
+    early = events.where("drop_date < date'2026-10-01'")
+    _, first = b.boiler_job(spark, early, root)
+    n_early = first.count()
+    _, again = b.boiler_job(spark, early, root)
+    assert again.count() == n_early
+    _, whole = b.boiler_job(spark, events, root)
+    expected = b.boiler_history(events)
+    assert whole.exceptAll(expected).count() == 0 and expected.exceptAll(whole).count() == 0
+
+
+def test_boiler_job_can_stop_on_bad_values(spark, sf001, scratch):
+    import os
+    from tidewater.sources.tables import Tables
+    events = Tables(spark, sf001).consumption_events
+    with pytest.raises(b.BadValues):
+        b.boiler_job(spark, events, os.path.join(scratch, "boiler-fail"), on_error="fail")
+
+
+def test_quarantine_job_writes_bad_rows_and_passes_the_rest(spark, sf001, scratch):
+    import os
+    from tidewater.sources.tables import Tables
+    events = Tables(spark, sf001).consumption_events
+    path = os.path.join(scratch, "quarantine")
+    good = b.quarantine_job(events, path)
+    bad = spark.read.parquet(path)
+    assert bad.count() > 0 and good.count() + bad.count() == events.count()
+    assert good.columns == events.columns

@@ -40,7 +40,9 @@ def test_extract_pushes_filters_and_prunes_columns(spark, sf0001):
 
 
 def test_boiler_filter_reaches_scan(spark, sf0001):
-    text = plan_text(boiler.run_boiler_history(spark, sf0001))
+    from tidewater.operators.consumption import boiler_history
+    from tidewater.sources.tables import Tables
+    text = plan_text(boiler_history(Tables(spark, sf0001).consumption_events))
     assert re.search(r"PushedFilters: \[.*EqualTo\(machine_id,6\)", text)
     assert re.search(r"PushedFilters: \[.*EqualTo\(span_name,Propelling\)", text)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidewater.functions.dates import business_date, month_start, parse_event_date, parse_offset_timestamp
 from tidewater.functions.flags import flag_to_int
@@ -29,6 +29,7 @@ from tidewater.operators.consumption import (
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.session import new_work_dir
+from tidewater.sources.history import AppendLog
 from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
 from tidewater.sources.tables import Tables
 
@@ -41,9 +42,34 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- histories
 
-def run_boiler_history(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned auxiliary-boiler rows while propelling, over all drops."""
-    return boiler_history(_events(spark, root))
+class BadValues(ValueError):
+    """Raised when the feed holds values the typed history cannot accept."""
+
+
+def boiler_job(spark: SparkSession, events: DataFrame, history_root: str,
+               on_error: str = "null") -> tuple[list, DataFrame]:
+    """The boiler job over the drops in ``events``.
+
+    1. Validate every cast on the raw feed, before any filter, and report the
+       bad values per column (``on_error='fail'`` stops the run if there are any;
+       ``'null'`` turns them into nulls).
+    2. Clean the boiler rows while propelling and append each drop not yet in
+       the typed history (one commit record per drop date), so rerunning a drop
+       adds nothing.
+    Returns the audit rows and the whole history.
+    """
+    audit = cast_audit(events).collect()
+    if on_error == "fail" and any(r["bad_rows"] for r in audit):
+        raise BadValues({r["column_name"]: r["bad_rows"] for r in audit if r["bad_rows"]})
+    log = AppendLog(spark, history_root, BOILER_HISTORY)
+    log.append_keyed(boiler_history(events), "drop_date", partition_by=["drop_date"])
+    return audit, log.read()
+
+
+def run_boiler_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Cleaned auxiliary-boiler rows while propelling, appended from every drop."""
+    _, history = boiler_job(spark, _events(spark, root), history_root or new_work_dir(spark, "boiler_history"))
+    return history
 
 
 def run_boiler_threshold_history(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +93,20 @@ def run_consumption_cast_audit(spark: SparkSession, root: str) -> DataFrame:
     return cast_audit(_events(spark, root))
 
 
-def run_consumption_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    _, bad = quarantine_split(_events(spark, root))
-    return bad
+def quarantine_job(events: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the rows with bad values, with their reason, to their own table and
+    return the other rows unchanged for the next step."""
+    good, bad = quarantine_split(events)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
+    return good
+
+
+def run_consumption_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """The quarantined rows, read back from their table."""
+    path = quarantine_path or new_work_dir(spark, "consumption_quarantine")
+    quarantine_job(_events(spark, root), path)
+    schema = StructType(CONSUMPTION_EVENTS.fields + [StructField("reason", StringType(), True)])
+    return spark.read.schema(schema).parquet(path)
 
 
 def run_consumption_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,33 @@ class AppendLog:
         return (self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
                 .parquet(*paths))
 
+    def committed_keys(self) -> set[str]:
+        """Segment ids committed so far (bounded by the number of batches or drops)."""
+        records = self._records()
+        return set() if records is None else {r["segment"] for r in records.select("segment").distinct().collect()}
+
+    def append_keyed(self, df: DataFrame, key_col: str, partition_by: list[str] | None = None) -> list[str]:
+        """Append the rows whose ``key_col`` value (as text) is not yet committed, as
+        one segment with one commit record per key; return the keys written.
+
+        A rerun with keys already committed writes nothing for them."""
+        done = self.committed_keys()
+        keys = [r[0] for r in df.select(F.col(key_col).cast("string")).distinct().collect()
+                if r[0] is not None and r[0] not in done]
+        if not keys:
+            return []
+        fresh = df.where(F.col(key_col).cast("string").isin(*keys))
+        path = f"{self.root}/data/keys-{uuid.uuid4().hex}"
+        rows = fresh.select(*self.schema.fieldNames())
+        if partition_by:
+            copies = {f"part_{c}": F.col(c) for c in partition_by}
+            rows.withColumns(copies).write.mode("errorifexists").partitionBy(*copies).parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(k, path) for k in sorted(keys)], SEGMENT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.records_path)
+        return sorted(keys)
+
 
 SEGMENTED_COMMIT_SCHEMA = StructType([
     StructField("version", LongType(), False),
@@ -238,3 +265,4 @@ class SegmentedHistory:
             return self._record(version, [(self._write_segment(whole, version), None)], progress)
         bounded = [(p, from_day if b is None or b > from_day else b) for p, b in kept]
         return self._record(version, bounded + [(self._write_segment(tail, version), None)], progress)
+
