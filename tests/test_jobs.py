@@ -65,3 +65,26 @@ def test_csv_reader_binds_by_header_and_nulls_tokens(spark, scratch):
 def test_sliced_read_returns_every_row_once(spark, root, slices):
     source = spark.read.parquet(os.path.join(root, "noon_reports.parquet"))
     _same(reports.run_noon_reports_partitioned_read(spark, root, slices), source)
+
+
+def test_merge_replay_changes_nothing(spark, sf001, scratch):
+    from tidewater.sources.tables import Tables
+    events = Tables(spark, sf001).consumption_events
+    root = os.path.join(scratch, "keyed")
+    first = boiler.merge_drops(spark, events.where("drop_date < date'2026-11-01'"), root)
+    assert first.count() > 0
+    whole = boiler.merge_drops(spark, events, root)
+    replay = boiler.merge_drops(spark, events.where("drop_date >= date'2026-12-01'"), root)
+    _same(whole, replay)
+    _same(whole, boiler.boiler_history_merge(events))
+
+
+def test_restate_keeps_a_versioned_history(spark, sf001, scratch):
+    from tidewater.plans import cylinder_oil
+    from tidewater.schemas import HOURS_HISTORY
+    from tidewater.sources.history import VersionedTable
+    state = os.path.join(scratch, "restate-state")
+    out = cylinder_oil.run_propelling_hours_restate(spark, sf001, state_root=state)
+    table = VersionedTable(spark, os.path.join(state, "history"), HOURS_HISTORY)
+    assert table.latest().version == 2 and table.latest().progress == "2026-12-31"
+    _same(out, cylinder_oil.propelling_hours_restate(spark.read.parquet(os.path.join(sf001, "noon_reports.parquet"))))

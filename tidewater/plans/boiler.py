@@ -29,7 +29,7 @@ from tidewater.operators.consumption import (
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.session import new_work_dir
-from tidewater.sources.history import AppendLog
+from tidewater.sources.history import AppendLog, VersionedTable
 from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
 from tidewater.sources.tables import Tables
 
@@ -83,8 +83,21 @@ def boiler_history_merge(events: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["event_id", "machine_id", "oil_name"], "drop_date")
 
 
-def run_boiler_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    return boiler_history_merge(_events(spark, root))
+def merge_drops(spark: SparkSession, events: DataFrame, table_root: str) -> DataFrame:
+    """Upsert the cleaned boiler rows of ``events`` into the keyed table at
+    ``table_root``: per (event, machine, oil) the row of the latest drop wins.
+    Replaying a drop picks the same rows again, so the table does not change."""
+    table = VersionedTable(spark, table_root, BOILER_HISTORY)
+    current = table.latest()
+    incoming = boiler_history(events).where(F.col("event_id").isNotNull() & F.col("machine_id").isNotNull())
+    both = table.read(current).unionByName(incoming) if current else incoming
+    merged = latest_per_key(both, ["event_id", "machine_id", "oil_name"], "drop_date")
+    return table.read(table.commit(merged, None, current))
+
+
+def run_boiler_history_merge(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """The keyed boiler table after merging every drop of the feed."""
+    return merge_drops(spark, _events(spark, root), table_root or new_work_dir(spark, "boiler_keyed"))
 
 
 # ------------------------------------------------------------ validation

@@ -8,6 +8,8 @@ tail when a new increment arrives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from tidewater.operators.hours import (
 )
 from tidewater.operators.joins import broadcast_if_small, decode_codes
 from tidewater.operators.replay import replay_runs
+from tidewater.schemas import CO_INCREMENT, HOURS_HISTORY
+from tidewater.session import new_work_dir
+from tidewater.sources.history import VersionedTable
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2026-12-31"
@@ -149,11 +154,21 @@ def lag_scope_discrepancy(noon_reports: DataFrame, run_date: str = DEFAULT_RUN_D
 
 # ---------------------------------------------------- (spark, root) entries
 
-def run_noon_report_extract(spark: SparkSession, root: str,
-                            run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    t = Tables(spark, root)
-    return noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate,
-                               t.vessel_info, t.code_master, run_date)
+def write_increment(spark: SparkSession, source_root: str, state_root: str, run_date: str) -> str:
+    """Run the extract for ``run_date`` and write it as a new, uniquely named increment."""
+    t = Tables(spark, source_root)
+    path = f"{state_root}/increments/{run_date}-{uuid.uuid4().hex}"
+    extract = noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info,
+                                  t.code_master, run_date)
+    extract.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def run_noon_report_extract(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                            state_root: str | None = None) -> DataFrame:
+    """The day's extract, written as a new increment and read back."""
+    path = write_increment(spark, root, state_root or new_work_dir(spark, "noon_report_extract"), run_date)
+    return spark.read.schema(CO_INCREMENT).parquet(path)
 
 
 def run_vessel_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -165,9 +180,18 @@ def run_propelling_hours_full(spark: SparkSession, root: str) -> DataFrame:
     return propelling_hours_full(Tables(spark, root).noon_reports)
 
 
-def run_propelling_hours_restate(spark: SparkSession, root: str,
-                                 run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    return propelling_hours_restate(Tables(spark, root).noon_reports, run_date)
+def run_propelling_hours_restate(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                                 state_root: str | None = None) -> DataFrame:
+    """The daily hours job against a stored history: the history is kept as a
+    typed, versioned table, and the restated version replaces it only once it
+    is completely written."""
+    table = VersionedTable(spark, f"{state_root or new_work_dir(spark, 'hours_history')}/history",
+                           HOURS_HISTORY)
+    history, increment = hours_history_and_increment(Tables(spark, root).noon_reports, run_date)
+    current = table.latest() or table.commit(history.select(*HOURS_COLUMNS), "seed")
+    stored = table.read(current)
+    new = restate(stored, lag_and_duration(increment)).select(*HOURS_COLUMNS)
+    return table.read(table.commit(new, run_date, current))
 
 
 def run_propelling_hours_true_total(spark: SparkSession, root: str,

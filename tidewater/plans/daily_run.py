@@ -14,8 +14,6 @@ the same rows, so it publishes the same history.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.functions.dates import business_date
@@ -23,8 +21,8 @@ from tidewater.plans.cylinder_oil import (
     DEFAULT_RUN_DATE,
     ENRICHED_HOURS_COLUMNS,
     apply_increment,
-    noon_report_extract,
     seed_enriched_history,
+    write_increment,
 )
 from tidewater.schemas import CO_INCREMENT, ENRICHED_HOURS_HISTORY
 from tidewater.session import new_work_dir
@@ -33,16 +31,6 @@ from tidewater.sources.history import VersionedTable
 from tidewater.sources.tables import Tables
 
 
-def write_increment(spark: SparkSession, source_root: str, state_root: str, run_date: str) -> str:
-    """Run the extract for ``run_date`` and write it under a new unique name."""
-    t = Tables(spark, source_root)
-    path = f"{state_root}/increments/{run_date}-{uuid.uuid4().hex}"
-    extract = noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info,
-                                  t.code_master, run_date)
-    extract.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def cylinder_oil_daily_run(spark: SparkSession, source_root: str, state_root: str,
                            run_date: str = DEFAULT_RUN_DATE,
                            history_csv: str | None = None) -> DataFrame:
