@@ -30,8 +30,15 @@ def test_no_python_evaluation(spark, sf0001, name):
     assert not [n for n in PYTHON_NODES if n in text]
 
 
+def _tables(spark, root):
+    from tidewater.sources.tables import Tables
+    return Tables(spark, root)
+
+
 def test_extract_pushes_filters_and_prunes_columns(spark, sf0001):
-    text = plan_text(cylinder_oil.run_noon_report_extract(spark, sf0001))
+    t = _tables(spark, sf0001)
+    text = plan_text(cylinder_oil.noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate,
+                                                      t.vessel_info, t.code_master))
     noon_scan = [b for b in text.split("\n\n") if "Scan parquet" in b and "eventtype" in b][0]
     assert "GreaterThanOrEqual(reporttime" in noon_scan and "In(eventtype" in noon_scan
     assert "updatedtime" not in noon_scan.split("ReadSchema")[1]
@@ -47,10 +54,17 @@ def test_boiler_filter_reaches_scan(spark, sf0001):
     assert re.search(r"PushedFilters: \[.*EqualTo\(span_name,Propelling\)", text)
 
 
-@pytest.mark.parametrize("name", ["run_propelling_hours_full", "run_propelling_hours_restate",
-                                  "run_report_gap_per_vessel", "run_hours_daily_replay"])
+ORDERED = {
+    "propelling_hours_full": cylinder_oil.propelling_hours_full,
+    "propelling_hours_restate": cylinder_oil.propelling_hours_restate,
+    "report_gap_per_vessel": reports.report_gap_per_vessel,
+    "hours_daily_replay": cylinder_oil.hours_daily_replay,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
 def test_ordered_work_is_partitioned(spark, sf0001, name):
-    text = plan_text(BATCH_JOBS[name](spark, sf0001))
+    text = plan_text(ORDERED[name](_tables(spark, sf0001).noon_reports))
     windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[.*?\]\nArguments: \[.*?\], \[(.*?)\], \[", text)
     assert windows
     # Every window over report rows is partitioned by vessel (and a chunk); the only
