@@ -88,3 +88,20 @@ def test_restate_keeps_a_versioned_history(spark, sf001, scratch):
     table = VersionedTable(spark, os.path.join(state, "history"), HOURS_HISTORY)
     assert table.latest().version == 2 and table.latest().progress == "2026-12-31"
     _same(out, cylinder_oil.propelling_hours_restate(spark.read.parquet(os.path.join(sf001, "noon_reports.parquet"))))
+
+
+def test_report_and_snapshot_sinks(spark, sf001, scratch):
+    from tidewater.functions.dates import business_date
+    from tidewater.plans import compliance
+    from tidewater.sources.files import publish_report, snapshot_table
+    matrix = compliance.run_missing_report_matrix(spark, sf001)
+    path = os.path.join(scratch, "matrix-report")
+    publish_report(matrix, path, ["Division", "IMONo"])
+    back = spark.read.parquet(path)
+    _same(back, matrix)
+    snap = os.path.join(scratch, "matrix-snapshots")
+    for _ in range(2):
+        snapshot_table(matrix, snap, business_date("2027-01-01"))
+    copies = spark.read.parquet(snap)
+    assert copies.count() == matrix.count()
+    assert [r[0].isoformat() for r in copies.select("snapshot_date").distinct().collect()] == ["2026-12-31"]

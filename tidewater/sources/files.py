@@ -102,3 +102,14 @@ def archive_batch(df: DataFrame, path: str, label_column: str, label) -> None:
     that partition only."""
     (df.withColumn(label_column, label).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(label_column).parquet(path))
+
+
+def publish_report(df: DataFrame, path: str, order_by: list[str]) -> None:
+    """Publish a report as a table in a fixed row order (ordered once, at the sink)."""
+    df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).write.mode("errorifexists").parquet(path)
+
+
+def snapshot_table(df: DataFrame, path: str, snapshot_date) -> None:
+    """Keep a dated copy of a table under ``snapshot_date``, replacing only that
+    day's copy; the table itself is left as it is."""
+    archive_batch(df, path, "snapshot_date", snapshot_date)
