@@ -1,8 +1,8 @@
 """Boiler job and consumption-feed reports.
 
-The boiler job cleans each drop of the consumption feed, keeps the auxiliary
-boiler while propelling and appends it to a typed history partitioned by drop
-date, so replaying a drop replaces its partition instead of duplicating it.
+The boiler job validates the consumption feed, cleans each drop, keeps the
+auxiliary boiler while propelling and appends it to a typed history with one
+commit record per drop date, so rerunning a drop adds nothing.
 The reports below aggregate that history or audit the raw feed.
 """
 
@@ -14,9 +14,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidewater.functions.dates import business_date, month_start, parse_event_date, parse_offset_timestamp
 from tidewater.functions.flags import flag_to_int
-from tidewater.functions.ids import normalize_imo_text
 from tidewater.operators.consumption import (
-    BOILER_COLUMNS,
     BOILER_MACHINE,
     BOILER_MINIMUMS,
     SOURCE_COLUMNS,
@@ -24,13 +22,12 @@ from tidewater.operators.consumption import (
     cast_audit,
     latest_per_key,
     quarantine_split,
-    with_reason,
 )
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.session import new_work_dir
-from tidewater.sources.history import AppendLog, VersionedTable
 from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
+from tidewater.sources.history import AppendLog, VersionedTable
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2027-01-01"
