@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.consumption import boiler_history
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
 from tidewater.sources.history import AppendLog
+from tidewater.streaming import STREAM_MAX_FILE_AGE
 
 
 def boiler_history_log(spark: SparkSession, state_root: str) -> AppendLog:
@@ -29,6 +30,7 @@ def run_boiler_stream(spark: SparkSession, landing: str, state_root: str, checkp
         log.append(boiler_history(batch), f"batch-{batch_id:010d}", partition_by=["drop_date"])
 
     stream = (spark.readStream.schema(CONSUMPTION_EVENTS)
+              .option("maxFileAge", STREAM_MAX_FILE_AGE)
               .option("maxFilesPerTrigger", drops_per_batch).parquet(landing))
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

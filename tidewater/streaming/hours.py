@@ -28,6 +28,7 @@ from tidewater.operators.hours import CUMU_SECONDS_TYPE, HOURS_COLUMNS, kept_rep
 from tidewater.operators.replay import LOOKBACK_DAYS, replay_increments
 from tidewater.schemas import HOURS_HISTORY, NOON_REPORTS
 from tidewater.sources.history import AppendLog, SegmentedHistory
+from tidewater.streaming import STREAM_MAX_FILE_AGE
 
 RECEIVED_SCHEMA = NOON_REPORTS
 # The stored history keeps each row's exact running total next to the hours.
@@ -102,6 +103,7 @@ def run_hours_stream(spark: SparkSession, landing: str, state_root: str, checkpo
         state.apply_runs(due_from(), upto, before_commit)
 
     stream = (spark.readStream.schema(RECEIVED_SCHEMA)
+              .option("maxFileAge", STREAM_MAX_FILE_AGE)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

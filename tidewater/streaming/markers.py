@@ -15,6 +15,7 @@ from tidewater.plans.cylinder_oil import MARKER_COLUMNS, extract_for_markers
 from tidewater.schemas import MARKER_EXTRACT
 from tidewater.sources.history import AppendLog
 from tidewater.sources.tables import Tables
+from tidewater.streaming import STREAM_MAX_FILE_AGE
 
 MARKER_SCHEMA = StructType([StructField("run_date", DateType(), False)])
 
@@ -35,6 +36,7 @@ def run_marker_extracts(spark: SparkSession, source_root: str, markers: str, sta
         log.append(out, f"batch-{batch_id:010d}", partition_by=["run_date"])
 
     stream = (spark.readStream.schema(MARKER_SCHEMA)
+              .option("maxFileAge", STREAM_MAX_FILE_AGE)
               .option("maxFilesPerTrigger", markers_per_batch).parquet(markers))
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
