@@ -116,14 +116,17 @@ def words_of(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE, lower: bool = Fa
 
 def hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, equal for equal words in any batch."""
-    codes = _BYTE_CODES[words.data]
-    codes *= _powers(_BASE, len(codes))
+    return range_hashes(_BYTE_CODES[words.data], words.starts, words.ends)
+
+
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of the codes, equal for equal sequences wherever they lie."""
     total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes, out=total[1:])
-    found = total[words.ends]
-    found -= total[words.starts]
-    found *= _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)[words.starts]
-    return mix(found + (words.ends - words.starts).astype(np.uint64) * _GOLDEN)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=total[1:])
+    found = total[ends]
+    found -= total[starts]
+    found *= _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)[starts]
+    return mix(found + (ends - starts).astype(np.uint64) * _GOLDEN)
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -190,14 +193,14 @@ def joined_digests(words: Words, keep: np.ndarray | None = None) -> list[str]:
     ]
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most `limit` text bytes, or one row where that is longer."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows` rows and `limit` text bytes, or one row where that is longer."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         total, start = np.cumsum(sizes), 0
         while start < len(sizes):
             before = total[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(total, before + limit, "right")))
+            end = max(start + 1, min(start + rows, int(np.searchsorted(total, before + limit, "right"))))
             yield batch.slice(start, end - start)
             start = end
 
