@@ -66,20 +66,22 @@ def sketches(hashes: np.ndarray, first: np.ndarray, size: int = COORDINATES) ->
     return out
 
 
+def _band_keys(sketch: np.ndarray) -> np.ndarray:
+    """The bucket of each sketch in each band: a scramble of the band's bytes and its number."""
+    return w.mix(np.ascontiguousarray(sketch).view(np.uint64) ^ w.mix(np.arange(1, BANDS + 1, dtype=np.uint64)))
+
+
 def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in w.sliced(batches, "text", rows=2048):
         hashes, first = _shingles(batch.column("text"))
         sizes = np.diff(first)
         keys = np.stack([w.sums(w.mix(hashes ^ np.uint64(salt)), first) for salt in (1, 2)], axis=1)
-        sketch = w.mix(sketches(hashes, first))
-        bands = np.zeros((len(sizes), BANDS), np.uint64)
-        for k in range(BAND_ROWS):
-            bands = w.mix(bands * np.uint64(31) + sketch[:, k::BAND_ROWS])
-        bands += np.arange(BANDS, dtype=np.uint64)
+        sketch = w.mix(sketches(hashes, first)).astype(np.uint8)
+        bands = _band_keys(sketch)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"), pa.array(sizes), pa.array([x.tobytes() for x in keys], pa.binary()),
-                pa.array([x.tobytes() for x in sketch.astype(np.uint8)], pa.binary()),
+                pa.array([x.tobytes() for x in sketch], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
             ],
             ["id", "n_shingles", "set_key", "sketch", "bands"],
@@ -112,10 +114,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _unlinked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket that lie in different components and whose sketches agree well enough."""
+    """Pairs of a bucket that lie in different components and whose sketches agree well enough.
+
+    A pair that shares several buckets comes from that of its first common band.
+    """
     for batch, bounds in whole_groups(batches, ["band", "left", "right"]):
         ids, component, block = (batch.column(x).to_numpy() for x in ("id", "component", "block"))
+        band = batch.column("band").to_numpy().view(np.uint64)
         sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        keys = _band_keys(sketch)
         found = [np.zeros((2, 0), np.int64)]
         across = (batch.column("left").to_numpy() != batch.column("right").to_numpy())[bounds[:-1]]
         for a, b, two in zip(bounds[:-1], bounds[1:], across, strict=True):
@@ -123,6 +130,7 @@ def _unlinked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 rest = np.flatnonzero((component[k + 1 : b] != component[k]) & ((block[k + 1 : b] != block[k]) | (not two))) + k + 1
                 if len(rest):
                     rest = rest[(sketch[rest] == sketch[k]).sum(axis=1) >= LEAST_AGREEMENT]
+                    rest = rest[keys[k][(keys[rest] == keys[k]).argmax(axis=1)] == band[k]]
                     found.append(np.stack([np.full(len(rest), ids[k]), ids[rest]]))
         pairs = np.concatenate(found, axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.max(axis=0)), pa.array(pairs.min(axis=0))], ["a", "b"])

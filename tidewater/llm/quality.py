@@ -41,8 +41,8 @@ class QualityLimits:
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks the keys found more than once, and those equal to an earlier key."""
-    order = np.argsort(keys, kind="stable")
+    """Marks the keys found more than once, and all but one of each."""
+    order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     later = np.zeros(len(keys), bool)
     later[order[1:]] = same
