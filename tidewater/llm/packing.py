@@ -9,8 +9,11 @@ lengths and deals the pieces to the places of the plan.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -18,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,38 +32,40 @@ from tidewater.llm.tables import stored
 SEQUENCE = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Parts of text that the tokenizer encodes one by one.
-_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters whose class every Unicode version agrees on, and no marks of special tokens.
-_PLAIN = regex.compile(r"(?:[^<ɐ-\U0010FFFF]|<(?!\|))*+")
-KNOWN_PARTS = 1 << 20
+# How a byte-level tokenizer parts a text before it merges bytes.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Later characters may belong to other classes in another Unicode version.
+_NEWER = re.compile(r"[^\x00-\u024F]")
 
 
 class _Encoder:
-    """Ids of texts as little-endian 32-bit bytes; parts seen before are looked up."""
+    """Ids of texts by the merges of a byte-level tokenizer file.
+
+    Plain texts go through the faster of two libraries, with the same merges;
+    texts with special tokens or characters outside Latin go through the other.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [token["content"] for token in content["added_tokens"]]
+        # The file spells each byte as a character: printable ones as themselves, the rest from U+0100 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in content["model"]["vocab"].items()}
+        self.merges = tiktoken.Encoding("merges", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(text) if _PLAIN.fullmatch(text) else None for text in texts]
-        new = list({part for some in parts if some for part in some}.difference(self.known))
-        if len(self.known) + len(new) > KNOWN_PARTS:
-            self.known.clear()
-            new = list({part for some in parts if some for part in some})
-        self.known.update(zip(new, self._encode(new), strict=True))
-        look = self.known.__getitem__
-        return [self._encode([text])[0] if some is None else b"".join(map(look, some)) for text, some in zip(texts, parts, strict=True)]
+    def encode(self, text: str) -> bytes:
+        if _NEWER.search(text) or any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.merges.encode_ordinary(text)).tobytes()
 
 
 @cache
 def _encoder(path: str) -> _Encoder:
-    """One encoder per worker process, which keeps what it has seen for its later tasks."""
+    """One encoder per worker process, kept for its later tasks."""
     return _Encoder(path)
 
 
@@ -75,8 +80,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
         end = np.array([END_ID], "<u4").tobytes()
         for batch in w.sliced(batches, "text"):
             rows = []
-            for k, ids in enumerate(encoder.encode([text or "" for text in batch.column("text").to_pylist()])):
-                view = memoryview(ids + end)
+            for k, text in enumerate(batch.column("text").to_pylist()):
+                view = memoryview(encoder.encode(text or "") + end)
                 count = len(view) // 4
                 cuts = [0, *range(count % SEQUENCE or SEQUENCE, count + 1, SEQUENCE)]
                 rows += [(k, i, a, b - a, zlib.crc32(view[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
