@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
+from tidewater.llm.tables import stored
 
 # A subtree on so many pages of a host is template.
 TEMPLATE_PAGES = 10
@@ -166,6 +167,7 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     kind = dict(rows.dtypes)["id"]
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/?#]*//([^/?#]*)", 1))
     subtrees = rows.mapInArrow(_subtrees, f"id {kind}, url string, page long, subtree long").withColumn("host", host)
+    subtrees = stored(subtrees.drop("url"), "main-text")
     template = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n"), F.min("page").alias("low"), F.max("page").alias("high"))
     template = template.where(f"n >= {TEMPLATE_PAGES} and low != high")
     drop = subtrees.join(template, ["host", "subtree"], "left_semi").groupBy("id").agg(F.collect_set("subtree").alias("drop"))
