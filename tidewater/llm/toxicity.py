@@ -85,10 +85,11 @@ def worst_words(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     words = w.words_of(texts)
     _, sample, which = np.unique(w.hashes(words), return_index=True, return_inverse=True)
     some = words._replace(starts=words.starts[sample], ends=words.ends[sample])
-    margins = np.zeros(len(sample))
+    margins, lengths = np.zeros((2, len(sample)))
     for word, number, weight in _subsequences(some):
         margins += np.bincount(word, model.weights[number] * weight, len(sample))
-    margins = margins / _lengths(some) + model.offset
+        lengths += np.bincount(word, minlength=len(sample)) * weight**2
+    margins = margins / np.sqrt(np.maximum(lengths, 1)) + model.offset
     out = np.full(len(texts), -3.0)
     filled = np.flatnonzero(words.counts)
     if len(filled):
