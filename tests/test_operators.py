@@ -211,3 +211,18 @@ def test_one_pass_hours_equal_two_passes(spark):
     one = propelling_hours_one_pass(df).select(*HOURS_COLUMNS)
     two = with_totals(lag_and_duration(df)).select(*HOURS_COLUMNS)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_quarantine_names_bad_columns_in_table_order(spark):
+    from tidewater.operators.consumption import with_reason
+    from tidewater.schemas import CONSUMPTION_EVENTS
+    row = dict.fromkeys(CONSUMPTION_EVENTS.fieldNames()) | {"voyage_id": 1, "vessel_id": 2, "is_dg5_used": "yes", "span_time": "x", "event_date": "31-02-2026"}
+    events = spark.createDataFrame([tuple(row.values())], CONSUMPTION_EVENTS)
+    assert with_reason(events).first().reason == "event_date,span_time,is_dg5_used,machine_id"
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    from tidewater.sources.files import read_csv_by_header, write_csv
+    rows = spark.createDataFrame([(" a ", 1), ("b  ", 2)], "name string, n int")
+    write_csv(rows, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv_by_header(spark, str(tmp_path / "csv"), rows.schema).collect())) == [(" a ", 1), ("b  ", 2)]

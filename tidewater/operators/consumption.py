@@ -27,10 +27,10 @@ BOILER_MACHINE = 6
 BOILER_MINIMUMS = {"seawater_temperature": 25.0, "ave_output": 40.0, "oil_consumption_rate": 0.5}
 
 # Columns that must hold a value the typed history accepts, in table order.
-VALIDATED_COLUMNS = ["voyage_id", "vessel_id", "machine_id", "event_datetime", "span_time",
-                     "event_date", *FLAG_COLUMNS]
 _REQUIRED = ["voyage_id", "vessel_id", "machine_id"]
 _OFFSET_TIMES = ["event_datetime", "span_time"]
+VALIDATED_COLUMNS = [name for name in CONSUMPTION_EVENTS.fieldNames()
+                     if name in {*_REQUIRED, *_OFFSET_TIMES, "event_date", *FLAG_COLUMNS}]
 
 BOILER_COLUMNS = [f.name for f in BOILER_HISTORY.fields]
 SOURCE_COLUMNS = [f.name for f in CONSUMPTION_EVENTS.fields]

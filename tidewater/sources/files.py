@@ -21,8 +21,9 @@ CSV_DATE_FORMAT = "yyyy-MM-dd"
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headed CSV files in a folder: no index column, null as an empty field,
-    instants with six fraction digits and their offset."""
+    instants with six fraction digits and their offset; outer spaces stay."""
     (df.write.mode(mode).option("header", True).option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("escape", '"').option("timestampFormat", CSV_TIMESTAMP_FORMAT)
        .option("timestampNTZFormat", CSV_TIMESTAMP_NTZ_FORMAT)
        .option("dateFormat", CSV_DATE_FORMAT).csv(path))

@@ -1,8 +1 @@
-"""Structured Streaming jobs over file arrivals.
-
-The file source normally skips files older than a week relative to the newest
-file it has seen; a job restarted after a long pause must still pick up every
-late drop, so the streams accept files of any age up to this bound.
-"""
-
-STREAM_MAX_FILE_AGE = "3650d"
+"""Structured Streaming jobs driven by control markers."""

@@ -1,17 +1,18 @@
 """Streaming hours job: report arrivals applied to the restated history, oldest first.
 
-Reports land as files (each holding the rows written on one day, in arrival
-order).  Each micro-batch appends its rows to the received set, then applies
-every daily run that became due (run day d is due once all rows written
-before midnight of d have arrived) in day order, and commits the resulting
-history as a new version together with the last run day applied.  The
+Reports land in a folder as any number of files.  A control marker naming a day
+closes it: all reports written up to the end of that day have landed.  Markers
+are read as a stream; each micro-batch applies every daily run that became due
+(run day d is due once the day before it is closed) in day order, and commits
+the resulting history as a new version together with the last run day applied.
+So neither the number nor the order nor the times of the files matter.  The
 commit is one atomic record, so a batch interrupted before it is redone once
-after a restart and a replayed batch finds its runs already applied.
+after a restart and a repeated marker finds its runs already applied.
 
 Only the history's tail changes: the runs replace rows from their earliest
 cutoff on.  A commit therefore writes the days from the cutoff day on (that
 day's earlier rows keep their stored hours), gives the new rows each vessel's
-exact carried total, and reuses the stored days before it.  Only received
+exact carried total, and reuses the stored days before it.  Only landed
 reports that the due runs can fetch are read.
 """
 
@@ -27,21 +28,20 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from tidewater.operators.hours import CUMU_SECONDS_TYPE, HOURS_COLUMNS, kept_reports, with_totals
 from tidewater.operators.replay import LOOKBACK_DAYS, replay_increments
 from tidewater.schemas import HOURS_HISTORY, NOON_REPORTS
-from tidewater.sources.history import AppendLog, SegmentedHistory
-from tidewater.streaming import STREAM_MAX_FILE_AGE
+from tidewater.sources.history import SegmentedHistory
+from tidewater.streaming.markers import read_markers
 
-RECEIVED_SCHEMA = NOON_REPORTS
 # The stored history keeps each row's exact running total next to the hours.
 STREAM_HISTORY = StructType(HOURS_HISTORY.fields + [StructField("CumuSeconds", DecimalType(38, 6), True)])
 DAY = "report_day"
 
 
 class HoursStreamState:
-    """Received reports and the versioned hours history below one folder."""
+    """Landed reports and the versioned hours history kept below one folder."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, landing: str, state_root: str):
         self.spark = spark
-        self.received = AppendLog(spark, f"{state_root}/received", RECEIVED_SCHEMA)
+        self.landing = landing
         self.history = SegmentedHistory(spark, f"{state_root}/history", STREAM_HISTORY, DAY)
         # This job is the history's only writer, so its newest commit is read
         # once per start and then tracked in memory.
@@ -57,7 +57,8 @@ class HoursStreamState:
         if first_run > last_run:
             return
         fetch_from = str(first_run - dt.timedelta(days=LOOKBACK_DAYS))
-        received = (kept_reports(self.received.read())
+        landed = self.spark.read.schema(NOON_REPORTS).parquet(self.landing)
+        received = (kept_reports(landed)
                     .where(F.col("reporttime") >= F.lit(fetch_from).cast("timestamp_ntz"))
                     .dropDuplicates(["eventid"]))
         new_rows, cut = replay_increments(received, str(first_run), str(last_run))
@@ -81,31 +82,28 @@ class HoursStreamState:
     def read(self) -> DataFrame:
         return self.history.read(self.current).select(*HOURS_COLUMNS)
 
-def run_hours_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                     first_run: str, last_run: str, files_per_batch: int = 1,
+
+def run_hours_stream(spark: SparkSession, landing: str, markers: str, state_root: str, checkpoint: str,
+                     first_run: str, last_run: str, markers_per_batch: int = 1,
                      before_commit: Callable[[dt.date], None] | None = None) -> DataFrame:
-    """Process every arrival file in ``landing`` not yet processed, then apply the
-    remaining runs up to ``last_run``; return the committed history."""
+    """Apply the runs that the new markers make due, then the remaining ones up to
+    ``last_run``; return the committed history."""
     first = dt.date.fromisoformat(first_run)
     last = dt.date.fromisoformat(last_run)
-    state = HoursStreamState(spark, state_root)
+    state = HoursStreamState(spark, landing, state_root)
 
     def due_from() -> dt.date:
         done = state.last_run()
         return first if done is None else max(first, done + dt.timedelta(days=1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.received.append(batch, f"batch-{batch_id:010d}")
-        newest = batch.select(F.max(F.to_date("updatedtime"))).first()[0]
+        newest = batch.select(F.max("run_date")).first()[0]
         if newest is None:
             return
         upto = min(last, newest + dt.timedelta(days=1))
         state.apply_runs(due_from(), upto, before_commit)
 
-    stream = (spark.readStream.schema(RECEIVED_SCHEMA)
-              .option("maxFileAge", STREAM_MAX_FILE_AGE)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-    query = (stream.writeStream.foreachBatch(apply)
+    query = (read_markers(spark, markers, markers_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -15,11 +15,15 @@ from tidewater.plans.cylinder_oil import MARKER_COLUMNS, extract_for_markers
 from tidewater.schemas import MARKER_EXTRACT
 from tidewater.sources.history import AppendLog
 from tidewater.sources.tables import Tables
-from tidewater.streaming import STREAM_MAX_FILE_AGE
 
 MARKER_SCHEMA = StructType([StructField("run_date", DateType(), False)])
 
 
+def read_markers(spark: SparkSession, markers: str, markers_per_batch: int) -> DataFrame:
+    """The days named by control markers, as a stream of marker files."""
+    return spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", markers_per_batch).parquet(markers)
+
+
 def extract_log(spark: SparkSession, state_root: str) -> AppendLog:
     return AppendLog(spark, f"{state_root}/extracts", MARKER_EXTRACT)
 
@@ -33,12 +37,9 @@ def run_marker_extracts(spark: SparkSession, source_root: str, markers: str, sta
     def apply(batch: DataFrame, batch_id: int) -> None:
         out = extract_for_markers(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info,
                                   t.code_master, batch)
-        log.append(out, f"batch-{batch_id:010d}", partition_by=["run_date"])
+        log.append_keyed(out, "run_date", partition_by=["run_date"])
 
-    stream = (spark.readStream.schema(MARKER_SCHEMA)
-              .option("maxFileAge", STREAM_MAX_FILE_AGE)
-              .option("maxFilesPerTrigger", markers_per_batch).parquet(markers))
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    query = (read_markers(spark, markers, markers_per_batch).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return log.read().select(*MARKER_COLUMNS)
