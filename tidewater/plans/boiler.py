@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tidewater.functions.dates import business_date, month_start, parse_event_date, parse_offset_timestamp
+from tidewater.functions.dates import business_date, format_utc_instant, month_start, parse_event_date, parse_offset_timestamp
 from tidewater.functions.flags import flag_to_int
 from tidewater.operators.consumption import (
     BOILER_MACHINE,
@@ -24,7 +24,7 @@ from tidewater.operators.consumption import (
     quarantine_split,
 )
 from tidewater.operators.joins import broadcast_if_small
-from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS
+from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS, FLAG_COLUMNS
 from tidewater.session import new_work_dir
 from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
 from tidewater.sources.history import AppendLog, VersionedTable
@@ -69,6 +69,25 @@ def run_boiler_history(spark: SparkSession, root: str, history_root: str | None
     return history
 
 
+def boiler_report(history: DataFrame, *keys: str) -> DataFrame:
+    """The report for the fleet's staff: one row per history row, with the number of
+    generators in use (an unknown flag counts as off) and the event time as UTC text.
+    Columns named in ``keys`` come first, under their own names."""
+    generators = sum((F.coalesce(F.col(c), F.lit(0)) for c in FLAG_COLUMNS), F.lit(0))
+    return history.select(
+        *keys, F.col("voyage_no").alias("VoyageNo"), F.col("division_name").alias("Division"), F.col("imo_no").alias("IMONo"),
+        F.col("vessel_name").alias("VesselName"), format_utc_instant("event_datetime").alias("EventDateTime"),
+        F.col("event_date").alias("Event Date"), F.col("event_name").alias("EventName"), F.col("span_name").alias("SpanName"),
+        F.col("span_time2").alias("Span Time"), F.col("seawater_temperature").alias("SeawaterTemperature"),
+        F.col("machine_name").alias("Machine Name"), generators.alias("Dg Using"), F.col("ave_output").alias("AveOutput"),
+        F.col("oil_name").alias("Oil Name"), F.col("oil_consumption_rate").alias("OilConsumptionRate"))
+
+
+def run_boiler_report(spark: SparkSession, root: str) -> DataFrame:
+    """The boiler report over every drop of the feed."""
+    return boiler_report(boiler_history(_events(spark, root)))
+
+
 def run_boiler_threshold_history(spark: SparkSession, root: str) -> DataFrame:
     """Boiler history above the strict temperature, output and rate minimums."""
     return boiler_history(_events(spark, root), BOILER_MINIMUMS)

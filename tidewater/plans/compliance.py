@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import format_event_date, month_start, parse_event_date
 from tidewater.functions.ids import normalize_imo_text
+from tidewater.schemas import STATUS_HISTORY
+from tidewater.session import new_work_dir
+from tidewater.sources.history import AppendLog
 from tidewater.sources.tables import Tables
 
 OK = "ok"
@@ -22,8 +25,6 @@ MISSING = "missing"
 # Calendar covered by the monthly missing-report rate.
 DEFAULT_FIRST_DAY = "2026-07-01"
 DEFAULT_LAST_DAY = "2026-12-31"
-# Spark's own bound on pivot columns; the matrix never grows past it.
-MAX_MATRIX_DATES = 10_000
 
 
 def fleet_vessels(fleet: DataFrame) -> DataFrame:
@@ -83,10 +84,9 @@ def monthly_missing_rate(fleet: DataFrame, events: DataFrame,
     return agg.withColumn("missing_rate", F.col("missing_days") / F.col("vessel_days"))
 
 
-def reported_dates(events: DataFrame, limit: int = MAX_MATRIX_DATES) -> list[dt.date]:
-    """The parsed event dates the feed reports, in calendar order (at most ``limit`` + 1)."""
-    rows = reported_days(events).select("day").distinct().orderBy("day").limit(limit + 1).collect()
-    return [r["day"] for r in rows]
+def reported_dates(events: DataFrame) -> list[dt.date]:
+    """The parsed event dates the feed reports, in calendar order (bounded by the calendar)."""
+    return sorted(r["day"] for r in reported_days(events).select("day").distinct().collect())
 
 
 def missing_report_long(events: DataFrame, fleet: DataFrame,
@@ -104,19 +104,51 @@ def missing_report_matrix(events: DataFrame, fleet: DataFrame,
                           dates: list[dt.date] | None = None) -> DataFrame:
     """One row per fleet vessel, one 'ok'/'missing' column per date, in calendar order.
 
-    Without ``dates`` the reported dates are listed first; the list is bounded
-    by the calendar and checked against Spark's pivot limit.
+    Without ``dates`` the reported dates are listed first.
     """
     dates = reported_dates(events) if dates is None else sorted(dates)
-    if len(dates) > MAX_MATRIX_DATES:
-        raise ValueError("too many dates for one matrix; pivot a bounded range")
-    long = missing_report_long(events, fleet, dates)
+    return status_matrix(missing_report_long(events, fleet, dates), dates)
+
+
+def status_matrix(status: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Status rows turned into one row per vessel and one column per date.
+
+    A vessel with an 'ok' row for a date is 'ok' there, and 'missing' otherwise,
+    so vessels that never reported are 'missing' throughout.
+    """
     names = [d.strftime("%d-%m-%Y") for d in dates]
-    matrix = (long.groupBy("Division", "IMONo", "Vessel Name")
-                  .pivot("Event Date", names).agg(F.min("Report Status")))
+    matrix = (status.groupBy("Division", "IMONo", "Vessel Name")
+                    .pivot("Event Date", names).agg(F.max("Report Status")))
     return matrix.fillna(MISSING, subset=names).select("Division", "IMONo", "Vessel Name", *names)
 
 
+def drop_status(events: DataFrame, fleet: DataFrame, drops: Column) -> DataFrame:
+    """What each of the ``drops`` (an array of dates) says about every fleet vessel.
+
+    One row per drop, vessel and event date that the drop holds for the vessel:
+    'ok' if a machine reported, else 'missing'. A vessel that the drop doesn't
+    hold has one 'missing' row without a date. An event date that can't be read
+    becomes null, but the report still counts.
+    """
+    machines = events.select("drop_date", normalize_imo_text("imo_no").alias("IMONo"),
+                             parse_event_date("event_date").alias("day"), "machine_id").distinct()
+    reports = machines.groupBy("drop_date", "IMONo", "day").agg(F.count("machine_id").alias("machines"))
+    grid = fleet_vessels(fleet).withColumn("drop_date", F.explode(drops))
+    ok = F.coalesce(F.col("machines") > 0, F.lit(False))
+    return grid.join(reports, ["drop_date", "IMONo"], "left").select(
+        "drop_date", "Division", "IMONo", F.col("VesselName").alias("Vessel Name"), "day",
+        format_event_date("day").alias("Event Date"), F.coalesce("machines", F.lit(0)).alias("machines"),
+        F.when(ok, OK).otherwise(MISSING).alias("Report Status"), (~ok).alias("is_missing"))
+
+
+def missing_report_history(spark: SparkSession, events: DataFrame, fleet: DataFrame, history_root: str) -> DataFrame:
+    """Append the status rows of every drop not yet in the history; return the whole history."""
+    log = AppendLog(spark, history_root, STATUS_HISTORY)
+    drops = F.lit([r[0] for r in events.select("drop_date").distinct().collect() if r[0] is not None]).cast("array<date>")
+    log.append_keyed(drop_status(events, fleet, drops), "drop_date")
+    return log.read()
+
+
 # ---------------------------------------------------- (spark, root) entries
 
 def run_fleet_silent_vessels(spark: SparkSession, root: str) -> DataFrame:
@@ -129,6 +161,12 @@ def run_monthly_missing_rate(spark: SparkSession, root: str) -> DataFrame:
     return monthly_missing_rate(t.fleet, t.consumption_events)
 
 
+def run_missing_report_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """The status of every fleet vessel in every drop of the feed, kept as a table."""
+    t = Tables(spark, root)
+    return missing_report_history(spark, t.consumption_events, t.fleet, history_root or new_work_dir(spark, "status_history"))
+
+
 def run_missing_report_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return missing_report_matrix(t.consumption_events, t.fleet)

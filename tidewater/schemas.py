@@ -4,6 +4,7 @@ Sources are always read with these schemas; nothing is inferred.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -113,6 +114,48 @@ BOILER_HISTORY = StructType([
     for f in CONSUMPTION_EVENTS.fields
 ] + [StructField("SpanTime3", StringType(), True)])
 
+# What each consumption drop says about every fleet vessel.
+STATUS_HISTORY = _schema(
+    ("drop_date", DateType()),
+    ("Division", StringType()),
+    ("IMONo", StringType()),
+    ("Vessel Name", StringType()),
+    ("day", DateType()),
+    ("Event Date", StringType()),
+    ("machines", LongType()),
+    ("Report Status", StringType()),
+    ("is_missing", BooleanType()),
+)
+
+# Auxiliary-boiler report for the fleet's staff.
+BOILER_REPORT = _schema(
+    ("VoyageNo", StringType()),
+    ("Division", StringType()),
+    ("IMONo", StringType()),
+    ("VesselName", StringType()),
+    ("EventDateTime", StringType()),
+    ("Event Date", StringType()),
+    ("EventName", StringType()),
+    ("SpanName", StringType()),
+    ("Span Time", StringType()),
+    ("SeawaterTemperature", DoubleType()),
+    ("Machine Name", StringType()),
+    ("Dg Using", IntegerType()),
+    ("AveOutput", DoubleType()),
+    ("Oil Name", StringType()),
+    ("OilConsumptionRate", DoubleType()),
+)
+
+# One row per drop that the daily boiler job has taken.
+BOILER_RUN = _schema(
+    ("drop_date", DateType()),
+    ("rows", LongType()),
+    ("bad_rows", LongType()),
+    ("boiler_rows", LongType()),
+    ("vessels_ok", LongType()),
+    ("vessels_missing", LongType()),
+)
+
 # Restated propelling-hours history.
 HOURS_HISTORY = _schema(
     ("eventid", LongType()),

@@ -154,16 +154,18 @@ class AppendLog:
 
         A rerun with keys already committed writes nothing for them."""
         done = self.committed_keys()
-        keys = [r[0] for r in df.select(F.col(key_col).cast("string")).distinct().collect()
-                if r[0] is not None and r[0] not in done]
-        if not keys:
+        found = [r[0] for r in df.select(key_col).distinct().collect() if r[0] is not None]
+        fresh = {str(value): value for value in found if str(value) not in done}
+        if not fresh:
             return []
-        fresh = df.where(F.col(key_col).cast("string").isin(*keys))
+        keys = list(fresh)
         path = f"{self.root}/data/keys-{uuid.uuid4().hex}"
-        rows = fresh.select(*self.schema.fieldNames())
+        rows = df.where(F.col(key_col).isin(*fresh.values())).select(*self.schema.fieldNames())
         if partition_by:
             copies = {f"part_{c}": F.col(c) for c in partition_by}
-            rows.withColumns(copies).write.mode("errorifexists").partitionBy(*copies).parquet(path)
+            # Files follow the size of each partition, not the number of tasks.
+            clustered = rows.withColumns(copies).hint("rebalance", *[F.col(c) for c in copies])
+            clustered.write.mode("errorifexists").partitionBy(*copies).parquet(path)
         else:
             rows.write.mode("errorifexists").parquet(path)
         record = self.spark.createDataFrame([(k, path) for k in sorted(keys)], SEGMENT_SCHEMA)
