@@ -81,3 +81,26 @@ def test_detector_finds_injected_spikes(spark):
     want = {(v.replace(".0", ""), start + dt.timedelta(days=d), m) for v, d, m in spikes}
     assert want <= flagged
     assert len(flagged - want) <= 3
+
+
+def test_days_without_a_baseline_have_no_verdict(spark):
+    feed = _made_up_feed(spark, set())
+    out = models.consumption_anomalies(feed, train_before="2026-09-04", min_days=5)
+    assert out.where("anomalous is not null or score is not null").count() == 0
+    assert out.count() == 180
+
+
+def test_drift_is_flagged_only_where_it_happens(spark):
+    """Made-up boiler rows for the test: one of three vessels burns more from November on."""
+    names = [f.name for f in CONSUMPTION_EVENTS.fields]
+    rows = []
+    for r in _made_up_boiler_rows(spark).collect():
+        more = 0.1 if r.imo_no == "9100002" and r.day >= dt.date(2026, 11, 1) else 0.0
+        rec = dict.fromkeys(names)
+        rec.update(event_id=r.event_id, imo_no=r.imo_no, event_date=r.day.strftime("%d-%m-%Y"), span_name="Propelling",
+                   machine_id=6, seawater_temperature=r.seawater_temperature, ave_output=r.ave_output,
+                   oil_consumption_rate=r.oil_consumption_rate + more, drop_date=r.day)
+        rows.append(tuple(rec[n] for n in names))
+    out = models.boiler_rate_drift(spark.createDataFrame(rows, CONSUMPTION_EVENTS))
+    flagged = {(r.imo_no, r.month.month) for r in out.where("drifting").collect()}
+    assert flagged == {("9100002", 11), ("9100002", 12)}

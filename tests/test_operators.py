@@ -226,3 +226,16 @@ def test_csv_keeps_outer_spaces(spark, tmp_path):
     rows = spark.createDataFrame([(" a ", 1), ("b  ", 2)], "name string, n int")
     write_csv(rows, str(tmp_path / "csv"))
     assert sorted(map(tuple, read_csv_by_header(spark, str(tmp_path / "csv"), rows.schema).collect())) == [(" a ", 1), ("b  ", 2)]
+
+
+def test_exact_median_of_a_hot_key_with_many_values(spark):
+    import random
+    import statistics
+
+    from tidewater.operators.sequence import exact_median
+    draw = random.Random(11)
+    values = {"hot": [draw.gauss(1, 2) for _ in range(5000)], "even": [1.0, 4.0, 4.0, 9.0, -2.0, 5.0],
+              "odd": [0.5, 0.25, 0.5], "pair": [1.0, 2.0], "one": [3.0]}
+    df = spark.createDataFrame([(k, v) for k, some in values.items() for v in some], "k string, v double")
+    found = {r.k: r.m for r in exact_median(df, "k", "v", "m").collect()}
+    assert found == {k: statistics.median(some) for k, some in values.items()}

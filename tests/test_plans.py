@@ -73,3 +73,21 @@ def test_ordered_work_is_partitioned(spark, sf0001, name):
         assert "imono" in spec or spec == ""
     unpartitioned = [w for w in windows if w == ""]
     assert len(unpartitioned) <= (1 if "replay" in name else 0)
+
+
+def test_marker_extract_scans_from_the_lookback_on(spark, sf0001):
+    t = _tables(spark, sf0001)
+    markers = spark.sql("SELECT DATE'2026-12-01' AS run_date UNION ALL SELECT DATE'2026-12-02'")
+    text = plan_text(cylinder_oil.extract_for_markers(t.noon_reports, t.engine_info, t.feed_rate,
+                                                      t.vessel_info, t.code_master, markers))
+    for column in ("eventtype:string", "qa:double"):
+        scan = [b for b in text.split("\n\n") if "Scan parquet" in b and column in b][0]
+        assert "GreaterThanOrEqual(reporttime,2026-11-28" in scan
+
+
+@pytest.mark.parametrize("job", [boiler.run_consumption_rate_outliers, models.run_consumption_anomaly_detector])
+def test_building_a_query_starts_no_job(spark, sf0001, job):
+    group = f"build-{job.__name__}"
+    spark.sparkContext.setJobGroup(group, group)
+    job(spark, sf0001)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)

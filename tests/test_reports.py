@@ -18,6 +18,7 @@ CASES = {
     "vessel_hours_leaderboard": rp.run_vessel_hours_leaderboard,
     "propelling_hours_by_vessel_kind": rp.run_propelling_hours_by_vessel_kind,
     "cylinder_oil_consumed": rp.run_cylinder_oil_consumed,
+    "feed_rate_peer_comparison": rp.run_feed_rate_peer_comparison,
     "spantype_transitions": rp.run_spantype_transitions,
     "feed_rate_coverage": rp.run_feed_rate_coverage,
     "feed_rate_near_miss": rp.run_feed_rate_near_miss,

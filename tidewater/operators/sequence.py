@@ -75,3 +75,20 @@ def chunked_running_sum(df: DataFrame, key: Sequence[str], order: Sequence[Colum
     zero = F.lit(0).cast(df.schema[value].dataType)
     return (joined.withColumn(out, F.coalesce(F.col(_CARRY), zero) + F.col(_LOCAL))
                   .drop(_LOCAL, _CARRY))
+
+
+def exact_median(df: DataFrame, key: str, value: str, out: str, parts_per_unit: int = 100) -> DataFrame:
+    """The median of ``value`` per ``key``: the mean of the two middle values for an even count.
+
+    Equal values are counted first; the counts are then summed up in chunks of
+    ``1 / parts_per_unit`` of the value's range, so a key may have any number of
+    different values without one task holding them all.
+    """
+    part = F.when(F.isnan(value), F.lit(2 ** 62)).otherwise(F.floor(F.col(value) * parts_per_unit))
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("n")).withColumn("part", part)
+    summed = chunked_running_sum(counts, [key], [F.asc(value)], "part", "n", "upto")
+    totals = counts.groupBy(key).agg(F.sum("n").alias("total"))
+    twice = 2 * F.col("upto")
+    low = F.min(F.when(twice >= F.col("total"), F.col(value)))
+    high = F.min(F.when(twice > F.col("total"), F.col(value)))
+    return summed.join(totals, key).groupBy(key).agg(((low + high) / 2).alias(out))

@@ -23,7 +23,7 @@ from tidewater.operators.consumption import (
     latest_per_key,
     quarantine_split,
 )
-from tidewater.operators.joins import broadcast_if_small
+from tidewater.operators.sequence import exact_median
 from tidewater.schemas import BOILER_HISTORY, CONSUMPTION_EVENTS, FLAG_COLUMNS
 from tidewater.session import new_work_dir
 from tidewater.sources.files import archive_batch, read_csv_by_header, write_csv
@@ -233,16 +233,10 @@ def run_top_consuming_vessels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consumption_rate_outliers(events: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Boiler rows whose rate exceeds ``factor`` times their vessel's exact median.
-
-    The median aggregate keeps value counts, and the feed's rates carry three
-    decimals, so a hot vessel's buffer stays small.  The medians (one row per
-    vessel) are broadcast only after a size check.
-    """
+    """Boiler rows whose rate exceeds ``factor`` times their vessel's exact median."""
     b = boiler_history(events).where(F.col("imo_no").isNotNull())
     rated = b.where(F.col("oil_consumption_rate").isNotNull())
-    medians = rated.groupBy("imo_no").agg(F.median("oil_consumption_rate").alias("median_rate"))
-    joined = rated.join(broadcast_if_small(medians), "imo_no")
+    joined = rated.join(exact_median(rated, "imo_no", "oil_consumption_rate", "median_rate"), "imo_no")
     return (joined.where((F.col("median_rate") > 0)
                          & (F.col("oil_consumption_rate") > F.lit(factor) * F.col("median_rate")))
                   .select("event_id", "imo_no", "event_date", "oil_consumption_rate", "median_rate"))

@@ -249,19 +249,22 @@ def extract_for_markers(noon_reports: DataFrame, engine_info: DataFrame, feed_ra
     A report belongs to the extracts of the markers in
     [written day + 1, report day + lookback_days]; reports are paired with
     those markers by an equi-join on the day (the marker list is bounded by
-    the calendar and broadcast), then enriched once.
+    the calendar and broadcast), then enriched once.  Reports and feed readings
+    are scanned from ``lookback_days`` before the first marker on.
     """
+    first = markers.agg(F.min("run_date")).first()[0]
+    in_reach = F.col("reporttime") >= day_start(first, lookback_days)
     days = F.sequence(F.date_add(F.to_date("updatedtime"), 1),
                       F.date_add(F.to_date("reporttime"), lookback_days))
     reports = (noon_reports.where(F.col("eventtype").isin(*KEPT_EVENT_TYPES)
-                                  & F.col("reporttime").isNotNull()
+                                  & in_reach
                                   & (F.date_add(F.to_date("updatedtime"), 1)
                                      <= F.date_add(F.to_date("reporttime"), lookback_days)))
                            .withColumn("run_date", F.explode(days)))
     paired = reports.join(F.broadcast(markers.select("run_date").distinct()), "run_date")
     directory = vessel_directory(vessel_info, code_master)
     engine = engine_info.select("eventid", "aveoutput")
-    feed = feed_rate.select("imono", "reporttime", F.col("qa").alias("FeedRate"))
+    feed = feed_rate.where(in_reach).select("imono", "reporttime", F.col("qa").alias("FeedRate"))
     out = (paired.select("run_date", "eventid", "imono", "reporttime", "spantime", "spantype")
                  .join(engine, "eventid", "left")
                  .join(feed, ["imono", "reporttime"], "left")

@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import month_start, parse_event_date
 from tidewater.functions.ids import normalize_imo_text
 from tidewater.operators.consumption import boiler_history
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.sources.tables import Tables
 
 TRAIN_BEFORE = "2026-11-01"
 DRIFT_Z = 3.0
 ANOMALY_Z = 4.0
+# Training days a machine needs for a baseline.
+MIN_BASELINE_DAYS = 5
 MACHINES = [1, 2, 3, 4, 5, 6]
 
 
@@ -95,25 +96,28 @@ def vessel_day_machine_rates(events: DataFrame) -> DataFrame:
 
 
 def consumption_anomalies(events: DataFrame, train_before: str = TRAIN_BEFORE,
-                          z: float = ANOMALY_Z) -> DataFrame:
+                          z: float = ANOMALY_Z, min_days: int = MIN_BASELINE_DAYS) -> DataFrame:
     """Per vessel and day: the largest distance (in the vessel's own spread) of any
-    machine's daily mean rate from its training baseline, and the machine."""
+    machine's daily mean rate from its training baseline, and the machine.
+
+    A machine has a baseline if it ran on ``min_days`` training days.  Days without
+    any such machine have neither a score nor a verdict: both are null."""
     daily = vessel_day_machine_rates(events)
     cutoff = F.lit(train_before).cast("date")
     baseline = (daily.where(F.col("day") < cutoff)
                      .groupBy("imo_no", "machine_id")
                      .agg(F.avg("rate").alias("mu"), F.stddev_samp("rate").alias("sd"),
                           F.count(F.lit(1)).alias("days")))
-    scored = (daily.join(broadcast_if_small(baseline), ["imo_no", "machine_id"], "left")
-                   .withColumn("z", F.when((F.col("days") >= 5) & (F.col("sd") > 0),
+    scored = (daily.join(baseline, ["imo_no", "machine_id"], "left")
+                   .withColumn("z", F.when((F.col("days") >= min_days) & (F.col("sd") > 0),
                                            F.abs(F.col("rate") - F.col("mu")) / F.col("sd"))))
     per_day = scored.groupBy("imo_no", "day").agg(
         F.count(F.lit(1)).alias("machines"),
-        F.max_by("machine_id", F.coalesce("z", F.lit(-1.0))).alias("worst_machine"),
+        F.max_by("machine_id", "z").alias("worst_machine"),
         F.max("z").alias("score"))
     return per_day.select("imo_no", "day", (F.col("day") >= cutoff).alias("held_out"), "machines",
                           "worst_machine", "score",
-                          F.coalesce(F.col("score") > F.lit(z), F.lit(False)).alias("anomalous"))
+                          (F.col("score") > F.lit(z)).alias("anomalous"))
 
 
 def run_boiler_rate_model(spark: SparkSession, root: str) -> DataFrame:

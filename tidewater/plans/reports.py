@@ -109,16 +109,47 @@ def propelling_hours_by_vessel_kind(noon_reports: DataFrame, vessel_info: DataFr
         F.count(F.lit(1)).alias("vessels"), F.sum("h").alias("prop_hours"))
 
 
+def _lubricated_hours(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame) -> DataFrame:
+    """Propelling hours with the engine output of the report and the feed rate at its exact time."""
+    h = _hours_timed(noon_reports).select("eventid", "imono", "reporttime", "NewPropHours")
+    return (h.join(engine_info.select("eventid", "aveoutput"), "eventid")
+             .join(feed_rate.select("imono", "reporttime", "qa"), ["imono", "reporttime"]))
+
+
 def cylinder_oil_consumed(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame) -> DataFrame:
     """Cylinder oil (kg) per vessel and month: feed rate x engine output x propelling hours / 1000."""
-    h = _hours_timed(noon_reports).select("eventid", "imono", "reporttime", "NewPropHours")
-    joined = (h.join(engine_info.select("eventid", "aveoutput"), "eventid")
-               .join(feed_rate.select("imono", "reporttime", "qa"), ["imono", "reporttime"]))
+    joined = _lubricated_hours(noon_reports, engine_info, feed_rate)
     oil = F.col("qa") * F.col("aveoutput") * F.col("NewPropHours") / F.lit(1000.0)
     return joined.groupBy("imono", month_start("reporttime").alias("month")).agg(
         F.sum(oil).alias("oil_kg"), F.count(F.lit(1)).alias("rows"))
 
 
+def feed_rate_peer_comparison(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame,
+                              vessel_info: DataFrame, code_master: DataFrame) -> DataFrame:
+    """Each vessel's monthly feed rate against the median of vessels with the same engine maker.
+
+    A ratio well above 1 points to over-lubrication.  Rates are weighted by the
+    energy produced.  A vessel whose maker has several titles counts under each;
+    vessels without a known maker and months without energy are left out.
+    """
+    energy = F.col("aveoutput") * F.col("NewPropHours")
+    rows = _lubricated_hours(noon_reports, engine_info, feed_rate).where(
+        F.col("qa").isNotNull() & F.col("aveoutput").isNotNull())
+    per_vessel = (rows.groupBy("imono", month_start("reporttime").alias("month"))
+                      .agg(F.sum(energy).alias("energy_kwh"), F.sum(F.col("qa") * energy).alias("oil_g"))
+                      .where(F.col("energy_kwh") > 0)
+                      .withColumn("feed_rate", F.col("oil_g") / F.col("energy_kwh")))
+    titles = code_master.where(F.col("itemno") == "ME_MAKER").select(
+        F.col("value").alias("mename"), F.col("title").alias("ME_Name"))
+    makers = vessel_info.select("imono", "mename").join(titles, "mename").select("imono", "ME_Name").distinct()
+    listed = per_vessel.join(makers, "imono")
+    peers = listed.groupBy("ME_Name", "month").agg(
+        F.count(F.lit(1)).alias("peers"), F.median("feed_rate").alias("peer_rate"))
+    return listed.join(peers, ["ME_Name", "month"]).select(
+        "ME_Name", "month", "imono", "energy_kwh", "feed_rate", "peers", "peer_rate",
+        F.when(F.col("peer_rate") != 0, F.col("feed_rate") / F.col("peer_rate")).alias("ratio"))
+
+
 def spantype_transitions(noon_reports: DataFrame) -> DataFrame:
     return (propelling_hours_full(noon_reports).groupBy("LastSpanType", "spantype")
             .agg(F.count(F.lit(1)).alias("transitions")))
@@ -322,6 +353,11 @@ def run_cylinder_oil_consumed(spark: SparkSession, root: str) -> DataFrame:
     return cylinder_oil_consumed(t.noon_reports, t.engine_info, t.feed_rate)
 
 
+def run_feed_rate_peer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feed_rate_peer_comparison(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info, t.code_master)
+
+
 def run_spantype_transitions(spark: SparkSession, root: str) -> DataFrame:
     return spantype_transitions(_t(spark, root).noon_reports)
 
