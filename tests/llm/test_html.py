@@ -19,6 +19,11 @@ def text(html):
     ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\n\nb\n\nc\n\nd"),
     ("<article><p>a</article></div></p>&lt;b&gt; &#233;", "a"),
     ("<div class='ad'><div><p>x</div></div>y < z", "y < z"),
+    ("<div class='layout with-sidebar'><nav>n</nav><article>a</article><div class=sidebar>s</div></div>", "a"),
+    ("<main><div class='has-comments'><form><article class='post has-comments'>a</article></form></div></main>", "a"),
+    ("<form><div class='with-sidebar'><p>A long story</p><p>without marks</p><div id=sidebar>s</div></div></form><p>end</p>", "A long story\n\nwithout marks\n\nend"),
+    ("<article>a</article><ol class=comments><li class=comment><article class='comment-body'>c</article></ol>", "a"),
+    ("<template><article>t</article></template><p>x", "x"),
 ])
 def test_blocks(html, want):
     assert text(html) == want

@@ -3,7 +3,7 @@
 A page is cut into blocks, each with the hashes of the element subtrees it lies
 in. Spark counts every subtree per host; those that recur on many different
 pages of a host are template and go. Elements that name their purpose, such as
-menus or forms, go at once.
+menus or forms, go at once, unless they are wrappers of the main content.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from tidewater.llm.tables import stored
 
 # A subtree on so many pages of a host is template.
 TEMPLATE_PAGES = 10
+# On a page that doesn't mark its main content, an element with this share of the text is a wrapper, whatever its name.
+WRAPPER_SHARE = 0.75
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -37,6 +39,8 @@ _PURPOSES = frozenset(
     "comment comments disqus replies related recommended popup modal overlay pagination pager login signup masthead".split()
 )
 _CONTENT = frozenset(("article", "main"))
+# Never shown, whatever they hold.
+_UNSEEN = frozenset(("script", "style", "template"))
 # An opening tag ends these elements if they are still open.
 _ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
@@ -46,11 +50,18 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table t
 
 
 class _Page(HTMLParser):
-    """Blocks of text, each with the numbers of its subtrees, and the hash of each subtree that may be template."""
+    """Blocks of text, each with the numbers of its subtrees, and the hash of each subtree that may be template.
 
-    def __init__(self):
+    Elements are numbered in page order; those in `wrappers` are never dropped.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, number of its first block, number of the subtree or -1
+        self.wrappers = wrappers
+        self.elements = self.size = 0  # elements and characters of text so far, dropped ones included
+        self.dropped_sizes: list[tuple[int, int]] = []  # number and characters of each element in a dropped one
+        self.around_content: set[int] = set()  # dropped elements around an article or main element
+        self.open: list[tuple[str, int, int, int, int]] = []  # tag, first block, number of the subtree or -1, element, size before it
         self.dropped = self.content = 0  # depth at which a dropped or a content element opened
         self.text: list[str] = []
         self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
@@ -60,9 +71,11 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.blocks.append((text, bool(self.content), tuple(number for _, _, number in self.open if number >= 0)))
+            self.blocks.append((text, bool(self.content), tuple(x[2] for x in self.open if x[2] >= 0)))
 
     def handle_data(self, data: str) -> None:
+        if not self.open or self.open[-1][0] not in _UNSEEN:
+            self.size += len(data.strip())
         if not self.dropped:
             self.text.append(data)
 
@@ -80,13 +93,16 @@ class _Page(HTMLParser):
                 break
             if self.open[k][0] in _BLOCKS:
                 break
+        self.elements += 1
         if self.dropped:
-            self.open.append((tag, 0, -1))
+            if tag in _CONTENT and not self.unwanted(tag, dict(attrs)) and not any(x[0] in _UNSEEN for x in self.open):
+                self.around_content.update(x[3] for x in self.open[self.dropped - 1 :])
+            self.open.append((tag, 0, -1, self.elements, self.size))
             return
         if tag in _BLOCKS:
             self.cut()
-        if self.unwanted(tag, dict(attrs)):
-            self.open.append((tag, 0, -1))
+        if self.elements not in self.wrappers and self.unwanted(tag, dict(attrs)):
+            self.open.append((tag, 0, -1, self.elements, self.size))
             self.cut()
             self.dropped = len(self.open)
             return
@@ -94,7 +110,7 @@ class _Page(HTMLParser):
         if tag in _BLOCKS and tag not in ("html", "body") and not (self.content and tag in _PROSE) and tag not in _CONTENT:
             number = len(self.hashes)
             self.hashes.append(0)
-        self.open.append((tag, len(self.blocks), number))
+        self.open.append((tag, len(self.blocks), number, self.elements, self.size))
         if tag in _CONTENT and not self.content:
             self.content = len(self.open)
 
@@ -102,6 +118,8 @@ class _Page(HTMLParser):
         if tag in _DROPPED or tag == "header" and not self.content or "hidden" in attrs or attrs.get("role") in _ROLES:
             return True
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
+        if tag in _CONTENT:  # a comment or teaser by the first part of a name; "has-comments" tells of the page
+            return tag == "article" and any(re.split(r"[^a-z0-9]+", name)[0] in _PURPOSES for name in names.split())
         return tag not in ("html", "body") and len(names) > 1 and not _PURPOSES.isdisjoint(re.split(r"[^a-z0-9]+", names))
 
     def handle_endtag(self, tag: str) -> None:
@@ -112,7 +130,9 @@ class _Page(HTMLParser):
 
     def close_from(self, k: int) -> None:
         while len(self.open) > k:
-            tag, first, number = self.open[-1]
+            tag, first, number, element, size = self.open[-1]
+            if self.dropped and tag not in _UNSEEN:
+                self.dropped_sizes.append((element, self.size - size))
             if not self.dropped and tag in _BLOCKS:
                 self.cut()
             if number >= 0:
@@ -123,16 +143,28 @@ class _Page(HTMLParser):
             self.content = self.content if self.content <= len(self.open) else 0
 
 
-def page_blocks(html: str) -> list[tuple[str, list[int]]]:
-    """Blocks of text in page order, with the hashes of the subtrees around them that may be template.
-
-    If the page marks its main content, only blocks in there count.
-    """
-    page = _Page()
+def _parsed(html: str, wrappers: frozenset[int]) -> _Page:
+    page = _Page(wrappers)
     page.feed(html)
     page.close()
     page.close_from(0)
     page.cut()
+    return page
+
+
+def page_blocks(html: str) -> list[tuple[str, list[int]]]:
+    """Blocks of text in page order, with the hashes of the subtrees around them that may be template.
+
+    If the page marks its main content, only blocks in there count. An element
+    around that content, or around most text of a page without such a mark, is
+    never dropped for its name; such a page is read again with it.
+    """
+    page = _parsed(html, frozenset())
+    wrappers = page.around_content
+    if not wrappers and not any(content for _, content, _ in page.blocks):
+        wrappers = {element for element, size in page.dropped_sizes if size and size >= WRAPPER_SHARE * page.size}
+    if wrappers:
+        page = _parsed(html, frozenset(wrappers))
     marked = any(content for _, content, _ in page.blocks)
     return [(text, [page.hashes[k] for k in around]) for text, content, around in page.blocks if content or not marked]
 
