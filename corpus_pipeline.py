@@ -14,6 +14,10 @@ from tidewater.llm import decontamination, near_duplicates, packing, quality, re
 from tidewater.llm.tables import stored
 
 
+# Documents that share this percentage of their runs of words count as copies.
+NEAR_DUPLICATE_PERCENT = 80
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the repetition rules."""
     return quality.keep_good_documents(docs)
@@ -21,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs).select(docs.columns)
+    return near_duplicates.drop_near_duplicates(docs, min_percent=NEAR_DUPLICATE_PERCENT).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

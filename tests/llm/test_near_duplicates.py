@@ -13,10 +13,10 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(rows):
+def expected(rows, percent):
     sets = [(k, shingles(t)) for k, t in rows]
     least = {k: k for k, _ in rows}
-    links = [(a, b) for a, s in sets for b, t in sets if a < b and s and 100 * len(s & t) >= 85 * len(s | t)]
+    links = [(a, b) for a, s in sets for b, t in sets if a < b and s and 100 * len(s & t) >= percent * len(s | t)]
     for _ in range(len(rows)):
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
@@ -33,8 +33,8 @@ def variants(count, edits, words=120):
         yield " ".join(copy)
 
 
-@pytest.mark.parametrize("block", [1024, 7])
-def test_groups_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, percent", [(1024, 85), (7, 85), (7, 80)])
+def test_groups_equal_all_pairs(spark, monkeypatch, block, percent):
     monkeypatch.setattr(nd, "BLOCK", block)
     random.seed(5)
     texts = [None, "", "  ", "a", "A", "a b c", "a b c d", "a b c d e", "A  b\nc d e", "a b " * 500]
@@ -45,8 +45,8 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     random.shuffle(texts)
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, component long")
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicates(docs).collect()}
-    assert found == expected(rows)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicates(docs, min_percent=percent).collect()}
+    assert found == expected(rows, percent)
 
 
 def test_empty_table_and_sketch_agreement(spark):

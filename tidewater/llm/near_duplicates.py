@@ -10,7 +10,10 @@ candidates, and the full sets decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,37 @@ from tidewater.llm.quality import repeated
 from tidewater.llm.tables import stored, whole_groups
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
-# A pair at the limit of similarity misses all bands with probability 2e-7.
-BANDS, BAND_ROWS = 48, 8
-COORDINATES = BANDS * BAND_ROWS
-# Five standard deviations of the estimate below the limit.
-LEAST_AGREEMENT = int(COORDINATES * 0.85 - 5 * (COORDINATES * 0.85 * 0.15) ** 0.5)
+# The probability that a pair at the limit of similarity misses all bands, at most.
+MISSED = 2.5e-7
 # Members of a bucket that one task compares with each other.
 BLOCK = 1024
 
 
+class Limit(NamedTuple):
+    """A least similarity in percent, and the bands of sketch coordinates that find pairs from there on."""
+
+    percent: int
+    bands: int
+    rows: int
+
+    @property
+    def coordinates(self) -> int:
+        return self.bands * self.rows
+
+    @property
+    def least_agreement(self) -> int:
+        """Coordinates that a similar pair shares: five standard deviations of the estimate below the limit."""
+        share = self.percent / 100
+        return int(self.coordinates * share - 5 * (self.coordinates * share * (1 - share)) ** 0.5)
+
+
+def limit_of(percent: int) -> Limit:
+    """The bands for a limit of 1 to 99 percent: as many rows, 8 at most, as leave a pair at the limit a chance of 0.26 or so in each."""
+    share = percent / 100
+    rows = min(8, max(1, round(math.log(0.2725) / math.log(share))))
+    return Limit(percent, math.ceil(math.log(MISSED) / math.log(1 - share**rows)), rows)
+
+
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, in order of text, and each text's first."""
     words = w.words_of(texts, lower=True)
@@ -49,7 +73,7 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text_of, np.arange(len(counts) + 1))
 
 
-def sketches(hashes: np.ndarray, first: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+def sketches(hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     """One row of `size` coordinates per set; sets lie between neighbouring bounds, empty ones stay unfilled."""
     unfilled = np.uint64(0xFFFFFFFFFFFFFFFF)
     out = np.full((len(first) - 1, size), unfilled, np.uint64)
@@ -66,23 +90,25 @@ def sketches(hashes: np.ndarray, first: np.ndarray, size: int = COORDINATES) ->
     return out
 
 
-def _band_keys(sketch: np.ndarray) -> np.ndarray:
+def _band_keys(sketch: np.ndarray, limit: Limit) -> np.ndarray:
     """The bucket of each sketch in each band: a scramble of the band's bytes and its number."""
-    return w.mix(np.ascontiguousarray(sketch).view(np.uint64) ^ w.mix(np.arange(1, BANDS + 1, dtype=np.uint64)))
+    padded = np.zeros((len(sketch), limit.bands, 8), np.uint8)
+    padded[:, :, : limit.rows] = sketch.reshape(len(sketch), limit.bands, limit.rows)
+    return w.mix(padded.view(np.uint64)[:, :, 0] ^ w.mix(np.arange(1, limit.bands + 1, dtype=np.uint64)))
 
 
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(limit: Limit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in w.sliced(batches, "text", rows=2048):
         hashes, first = _shingles(batch.column("text"))
         sizes = np.diff(first)
         keys = np.stack([w.sums(w.mix(hashes ^ np.uint64(salt)), first) for salt in (1, 2)], axis=1)
-        sketch = w.mix(sketches(hashes, first)).astype(np.uint8)
-        bands = _band_keys(sketch)
+        sketch = w.mix(sketches(hashes, first, limit.coordinates)).astype(np.uint8)
+        bands = _band_keys(sketch, limit)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"), pa.array(sizes), pa.array([x.tobytes() for x in keys], pa.binary()),
                 pa.array([x.tobytes() for x in sketch], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * limit.bands, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
             ],
             ["id", "n_shingles", "set_key", "sketch", "bands"],
         )
@@ -95,25 +121,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(limit: Limit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = []
         for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
             one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
             both = np.sort(np.concatenate([one, other]))
             common = int((both[1:] == both[:-1]).sum())
-            good.append(100 * common >= MIN_PERCENT * (len(both) - common))
+            good.append(100 * common >= limit.percent * (len(both) - common))
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, limit: Limit) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(partial(_similar, limit), "a long, b long")
 
 
-def _unlinked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unlinked_pairs(limit: Limit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of a bucket that lie in different components and whose sketches agree well enough.
 
     A pair that shares several buckets comes from that of its first common band.
@@ -121,27 +147,27 @@ def _unlinked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch, bounds in whole_groups(batches, ["band", "left", "right"]):
         ids, component, block = (batch.column(x).to_numpy() for x in ("id", "component", "block"))
         band = batch.column("band").to_numpy().view(np.uint64)
-        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        keys = _band_keys(sketch)
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, limit.coordinates)
+        keys = _band_keys(sketch, limit)
         found = [np.zeros((2, 0), np.int64)]
         across = (batch.column("left").to_numpy() != batch.column("right").to_numpy())[bounds[:-1]]
         for a, b, two in zip(bounds[:-1], bounds[1:], across, strict=True):
             for k in range(a, b - 1):
                 rest = np.flatnonzero((component[k + 1 : b] != component[k]) & ((block[k + 1 : b] != block[k]) | (not two))) + k + 1
                 if len(rest):
-                    rest = rest[(sketch[rest] == sketch[k]).sum(axis=1) >= LEAST_AGREEMENT]
+                    rest = rest[(sketch[rest] == sketch[k]).sum(axis=1) >= limit.least_agreement]
                     rest = rest[keys[k][(keys[rest] == keys[k]).argmax(axis=1)] == band[k]]
                     found.append(np.stack([np.full(len(rest), ids[k]), ids[rest]]))
         pairs = np.concatenate(found, axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.max(axis=0)), pa.array(pairs.min(axis=0))], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_percent: int = 85) -> DataFrame:
     """One row per input row: id, `n_shingles`, `component_id` and `kept`.
 
     Words are split at white space and A-Z lower-cased; a document's set holds
     its distinct runs of five words, or the whole sequence if it is shorter.
-    Documents whose sets have a similarity of 0.85 or more are linked, and
+    Documents whose sets have a similarity of `min_percent` or more are linked, and
     `component_id` is the smallest id reachable over links; only that document
     is kept. Null and blank texts have no shingles and are linked with nothing.
     Rows with equal ids count as copies of one document only if their texts agree.
@@ -151,9 +177,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies over few pairs; then only members that are still in different
     components are compared among themselves, in blocks.
     """
-    job = "near-duplicates"
+    job, limit = "near-duplicates", limit_of(min_percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    prints = stored(texts.mapInArrow(_fingerprint, "id long, n_shingles long, set_key binary, sketch binary, bands array<long>"), job)
+    prints = stored(texts.mapInArrow(partial(_fingerprint, limit), "id long, n_shingles long, set_key binary, sketch binary, bands array<long>"), job)
     classes = prints.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "sketch", "bands")).alias("least"))
     buckets = classes.select("least.id", F.explode("least.bands").alias("band"))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -163,7 +189,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hubs = members.join(weights, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
     pairs = members.join(hubs, "band").where("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     sets = stored(texts.join(weights.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), job)
-    links = stored(_verified(pairs, sets), job)
+    links = stored(_verified(pairs, sets, limit), job)
 
     component = smallest_reachable(links)
     labelled = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -174,7 +200,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_ = open_.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))).join(sketch, "id")
     compared = open_.select("band", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "id", "component", "block", "sketch")
     compared = compared.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right")
-    more = _verified(compared.mapInArrow(_unlinked_pairs, "a long, b long").distinct(), sets)
+    more = _verified(compared.mapInArrow(partial(_unlinked_pairs, limit), "a long, b long").distinct(), sets, limit)
     component = smallest_reachable(links.union(more))
 
     least = classes.select("set_key", F.col("least.id").alias("class")).join(component.withColumnRenamed("id", "class"), "class", "left")
@@ -183,12 +209,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return found.select(F.col("id").alias(id_column), "n_shingles", result.alias("component_id"), (F.col("id") == result).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", min_percent: int = 85) -> DataFrame:
     """The rows of `docs` that stand for their group of near-duplicates, with all columns."""
-    kept = near_duplicates(docs, id_column).where("kept").select(id_column).distinct()
+    kept = near_duplicates(docs, id_column, min_percent=min_percent).where("kept").select(id_column).distinct()
     return docs.join(kept, id_column, "left_semi")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of every document."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), min_percent=85)
