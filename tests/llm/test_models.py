@@ -46,3 +46,23 @@ def test_altered_insults_of_held_out_texts(spark):
     assert all(r.predicted == 0 for r in rows if r.doc_id < 0)
     assert score_toxicity(docs, marks.limit(0)).where("predicted = 1").count() == 0
     assert score_toxicity(docs.limit(0), marks).count() == 0
+
+
+def test_rare_insults_and_insults_quoted_in_clean_texts(spark):
+    """Invented sentences and insults; some texts that aren't toxic quote one."""
+    random.seed(9)
+    plain = ["".join(random.choice(["ba", "ri", "ton", "les", "mu", "ka"]) for _ in range(random.choice([1, 2, 3]))) for _ in range(300)]
+    rows, rare, quoting = [], set(), set()
+    for k in range(1200):
+        words = random.choices(plain, k=20)
+        if k % 4 == 0:
+            words[random.randrange(20)] = "wexphod" if k % 80 == 0 else random.choice(["grubnix", "zwolpig"])
+            rare |= {k} if k % 80 == 0 else set()
+        elif k % 50 == 1:
+            words[3] = ["grubnix", "zwolpig"][k % 100 == 1]
+            quoting.add(k)
+        rows.append((k, " ".join(words), int(k % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = [r for r in score_toxicity(docs.drop("toxic"), docs.drop("text")).collect() if r.held_out and r.doc_id not in quoting]
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in held) > 0.97 * len(held)
+    assert all(r.predicted for r in held if r.doc_id in rare) and any(r.doc_id in rare for r in held)

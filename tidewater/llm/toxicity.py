@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
 from tidewater.llm.sampling import balanced_sample, id_remainder
+from tidewater.llm.tables import stored
 
 # Labelled texts that the machine is fitted on, at most about this many.
 SAMPLE = 8000
 LANDMARKS = 600
+# Times that the machine is fitted anew on the worst word of each text.
+ROUNDS = 3
+# A word that marks toxic texts is so many times as frequent there as in the others.
+LEAST_RATIO = 4
 # Letters that may lie between two of a subsequence, and what each of them costs.
 MAX_GAP, DECAY = 2, 0.5
 SYMBOLS = 64
@@ -80,8 +85,8 @@ def _folded(numbers: np.ndarray) -> np.ndarray:
     return (w.mix(numbers.astype(np.uint64)) % np.uint64(SYMBOLS**2)).astype(np.int64)
 
 
-def worst_words(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The largest margin of any word of each text; well below 0 without words."""
+def worst_words(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array]:
+    """The largest margin of any word of each text, and that word; well below 0 and null without words."""
     words = w.words_of(texts)
     _, sample, which = np.unique(w.hashes(words), return_index=True, return_inverse=True)
     some = words._replace(starts=words.starts[sample], ends=words.ends[sample])
@@ -94,21 +99,28 @@ def worst_words(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     filled = np.flatnonzero(words.counts)
     if len(filled):
         out[filled] = np.maximum.reduceat(margins[which], words.first[filled])
-    return out
+    at = np.flatnonzero(margins[which] == out[words.text_of])
+    text_of, first = np.unique(words.text_of[at], return_index=True)
+    found: list[str | None] = [None] * len(texts)
+    for text, word in zip(text_of, at[first], strict=True):
+        found[text] = words.data[words.starts[word] : words.ends[word]].tobytes().decode()
+    return out, pa.array(found, pa.string())
 
 
-def fit_words(bad: list[str], good: list[str]) -> ToxicityModel:
-    """A linear machine with squared hinge loss over the Nyström coordinates of the words."""
-    features = _features(w.words_of(pa.array([*bad, *good], pa.string())))
-    target = np.repeat([1.0, -1.0], [len(bad), len(good)])
+def fit_words(words: list[str], target: np.ndarray, cost: np.ndarray) -> ToxicityModel:
+    """A linear machine with squared hinge loss over the Nyström coordinates of the words.
+
+    `target` is 1 or -1 for each word, and `cost` its share of the loss; a word may stand on both sides.
+    """
+    features = _features(w.words_of(pa.array(words, pa.string())))
+    bad, good = np.flatnonzero(target > 0), np.flatnonzero(target < 0)
     random = np.random.default_rng(3)
-    picked = np.concatenate([random.permutation(len(bad))[: LANDMARKS // 2], len(bad) + random.permutation(len(good))[: LANDMARKS // 2]])
+    picked = np.concatenate([random.permutation(bad)[: LANDMARKS // 2], random.permutation(good)[: LANDMARKS // 2]])
     landmarks = features[picked]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     some = values > 1e-4 * values[-1]
     root = vectors[:, some] / np.sqrt(values[some])
     points = features @ (landmarks.T @ root)
-    cost = np.where(target > 0, 0.5 / len(bad), 0.5 / len(good))
     beta, offset = np.zeros(points.shape[1]), 0.0
     ridge = 1e-4
     for _ in range(30):  # Newton steps over the words within the margin
@@ -136,33 +148,52 @@ def _curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fits on `labelled` (id, text, label 0 or 1): words that only toxic texts share against words of the others."""
-    sample = balanced_sample(labelled, "label", SAMPLE, "id").dropDuplicates(["text"])
-    found = sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([^\s.,;:!?]+)")))).alias("word"))
-    words = found.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    """Fits on the texts of `labelled` (id, text, label 0 or 1), each standing for its worst word.
+
+    Which word is the worst isn't labelled, so the machine starts from words whose
+    rate in toxic texts exceeds that in the others, and is then fitted anew on the
+    worst word that it finds in each text.
+    """
+    sample = stored(balanced_sample(labelled, "label", SAMPLE, "id").dropDuplicates(["text"]).select("text", "label"), "toxicity")
     totals = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     if len(totals) < 2:
         return ToxicityModel(np.zeros(SYMBOLS**3), 0.0, 1.0, 5.0 if 1 in totals else -5.0)
-    # Words of a few copied texts are no insults, so a word must recur in many of the toxic ones.
-    least = max(totals[1] // 60, min(10, totals[1] // 8), 2)
-    bad = [r.word for r in words.where(f"clean = 0 and toxic >= {least}").orderBy(F.desc("toxic"), "word").limit(1500).collect()]
-    common = words.where("clean >= 2 and toxic <= 2 * clean").orderBy(F.desc("clean"), "word").limit(1000)
-    rare = words.where("clean >= 1 and toxic <= 2 * clean").orderBy(F.xxhash64("word")).limit(5000)
-    good = [r.word for r in common.union(rare).collect()]
+    found = sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([^\s.,;:!?]+)")))).alias("word"))
+    words = found.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    share = totals[1] / (totals[0] + totals[1])
+    both = F.col("toxic") + F.col("clean")
+    # Log-likelihood ratio of the word's own share of toxic texts against that of all texts.
+    surplus = sum(F.when(F.col(x) > 0, F.col(x) * F.log(F.col(x) / (both * part))).otherwise(0.0) for x, part in (("toxic", share), ("clean", 1 - share)))
+    words = stored(words.withColumn("ratio", F.col("toxic") / totals[1] / ((F.col("clean") + 0.5) / totals[0])).withColumn("surplus", surplus), "toxicity")
+    marked = words.where(f"ratio > {LEAST_RATIO} and toxic > 1").orderBy(F.desc("surplus"), "word").limit(1500).collect()
+    # Chance alone gives one of n words a surplus of log(n) or so.
+    chance = np.log(max(words.count(), 1)) + 2
+    bad = [r.word for k, r in enumerate(marked) if r.surplus > chance or k < 3]
+    plain = words.where(f"clean >= 1 and ratio <= {LEAST_RATIO}")
+    good = [r.word for r in plain.orderBy(F.desc("clean"), "word").limit(1000).union(plain.orderBy(F.xxhash64("word")).limit(5000)).select("word").collect()]
     if not bad or not good:
         return ToxicityModel(np.zeros(SYMBOLS**3), 0.0, 1.0, float(np.log(totals[1] / totals[0])))
-    model = fit_words(bad, good)
-    margins = sample.select("text", "label").mapInArrow(_margins(model), "margin double, label int").collect()
+    model = fit_words([*bad, *good], np.repeat([1.0, -1.0], [len(bad), len(good)]), np.repeat([0.5 / len(bad), 0.5 / len(good)], [len(bad), len(good)]))
+    for _ in range(ROUNDS):
+        worst = sample.mapInArrow(_worst(model), "word string, margin double, label int").where("word is not null")
+        worst = worst.groupBy("word", "label").count().orderBy("word", "label").collect()
+        target = np.array([2.0 * r.label - 1 for r in worst] + [-1.0] * len(good))
+        cost = np.array([r["count"] / totals[r.label] * (0.5 if r.label else 0.25) for r in worst] + [0.25 / len(good)] * len(good))
+        if not (target > 0).any():
+            break
+        model = fit_words([r.word for r in worst] + good, target, cost)
+    margins = sample.mapInArrow(_worst(model), "word string, margin double, label int").select("margin", "label").collect()
     slope, level = _curve(*np.array(margins, float).T)
     return model._replace(slope=slope, level=level)
 
 
-def _margins(model: ToxicityModel):
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _worst(model: ToxicityModel):
+    def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.sliced(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(worst_words(batch.column("text"), model)), batch.column("label")], ["margin", "label"])
+            margins, words = worst_words(batch.column("text"), model)
+            yield pa.RecordBatch.from_arrays([words, pa.array(margins), batch.column("label")], ["word", "margin", "label"])
 
-    return margins
+    return worst
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
@@ -180,7 +211,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in w.sliced(batches, "text"):
-            score = 1 / (1 + np.exp(-np.clip(model.slope * worst_words(batch.column("text"), model) + model.level, -30, 30)))
+            score = 1 / (1 + np.exp(-np.clip(model.slope * worst_words(batch.column("text"), model)[0] + model.level, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held_out"), pa.array(score), pa.array((score >= TOXIC_FROM).astype(np.int32))],
                 ["id", "held_out", "score", "predicted"],
