@@ -170,8 +170,8 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def joined_digests(words: Words, keep: np.ndarray | None = None) -> list[str]:
-    """SHA-256 in hex of each text's kept words joined by one space."""
+def joined(words: Words, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's kept words joined by one space: the bytes of all texts, and where each starts and ends."""
     mark = np.zeros(len(words.data) + 1, np.int8)
     starts, ends = (words.starts, words.ends) if keep is None else (words.starts[keep], words.ends[keep])
     lengths = ends - starts + 1
@@ -186,11 +186,15 @@ def joined_digests(words: Words, keep: np.ndarray | None = None) -> list[str]:
     inside = np.cumsum(mark[:-1], dtype=np.int8).astype(bool)
     packed[place] = words.data[inside]
     first = words.first if keep is None else np.concatenate([[0], np.cumsum(keep)])[words.first]
+    start, end = out[first[:-1]], out[first[1:]]
+    return packed, start, np.maximum(start, end - 1)
+
+
+def joined_digests(words: Words, keep: np.ndarray | None = None) -> list[str]:
+    """SHA-256 in hex of each text's kept words joined by one space."""
+    packed, starts, ends = joined(words, keep)
     view = memoryview(packed)
-    return [
-        hashlib.sha256(view[out[a] : out[b] - 1] if b > a else b"").hexdigest()
-        for a, b in zip(first[:-1], first[1:], strict=True)
-    ]
+    return [hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(starts, ends, strict=True)]
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
