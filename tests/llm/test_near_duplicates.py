@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm import near_duplicates as nd
+from tidewater.llm.components import smallest_reachable
 
 
 def shingles(text):
@@ -55,3 +56,28 @@ def test_empty_table_and_sketch_agreement(spark):
     sketch = nd.sketches(np.concatenate(sets), np.array([0, 300, 600, 601]), 1024)
     assert (sketch != np.uint64(2**64 - 1)).all()
     assert abs((sketch[0] == sketch[1]).mean() - 270 / 330) < 0.05
+
+
+def test_rows_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
+    found = sorted(nd.near_duplicates(docs).collect(), key=str)
+    assert [(r.doc_id, r.component_id, r.kept) for r in found] == [(3, 3, True), (4, 3, False), (None, None, True), (None, None, True)]
+    assert sorted(map(str, (r.doc_id for r in nd.drop_near_duplicates(docs).collect()))) == ["3", "None", "None"]
+
+
+def test_links_grow_with_the_members(spark, monkeypatch):
+    """Copies of one text whose similarities lie around the limit (made up for the test)."""
+    links = []
+
+    def counted(some):
+        links.append(some.count())
+        return smallest_reachable(some)
+
+    monkeypatch.setattr(nd, "smallest_reachable", counted)
+    random.seed(8)
+    for count in (200, 800):
+        texts = list(enumerate(variants(count, [1, 2], words=110)))
+        docs = spark.createDataFrame(texts, "doc_id long, text string")
+        found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in nd.near_duplicates(docs).collect()}
+        assert found == expected(texts, 85)
+        assert links[-1] <= 8 * count

@@ -28,8 +28,9 @@ from tidewater.llm.tables import stored, whole_groups
 SHINGLE_WORDS = 5
 # The probability that a pair at the limit of similarity misses all bands, at most.
 MISSED = 2.5e-7
-# Members of a bucket that one task compares with each other.
+# Members of a bucket, and shingles in their sets, that one task compares with each other.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 21
 
 
 class Limit(NamedTuple):
@@ -139,27 +140,48 @@ def _verified(pairs: DataFrame, sets: DataFrame, limit: Limit) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(partial(_similar, limit), "a long, b long")
 
 
-def _unlinked_pairs(limit: Limit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket that lie in different components and whose sketches agree well enough.
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    A pair that shares several buckets comes from that of its first common band.
+
+def _joining_links(limit: Limit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that join the components of a bucket, fewer than it has members.
+
+    Every pair of different components whose sketches agree well enough is decided by its
+    full sets. A pair that shares several buckets is left to that of its first common band.
     """
     for batch, bounds in whole_groups(batches, ["band", "left", "right"]):
-        ids, component, block = (batch.column(x).to_numpy() for x in ("id", "component", "block"))
+        ids, component, block, left, right = (batch.column(x).to_numpy() for x in ("id", "component", "block", "left", "right"))
+        component = component.copy()
         band = batch.column("band").to_numpy().view(np.uint64)
         sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, limit.coordinates)
         keys = _band_keys(sketch, limit)
-        found = [np.zeros((2, 0), np.int64)]
-        across = (batch.column("left").to_numpy() != batch.column("right").to_numpy())[bounds[:-1]]
-        for a, b, two in zip(bounds[:-1], bounds[1:], across, strict=True):
+        links = []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if (component[a:b] == component[a]).all():
+                continue
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles").slice(a, b - a)]
+            first = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+            _, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+            sizes, own = np.diff(first), np.zeros(len(shingles), bool)
             for k in range(a, b - 1):
-                rest = np.flatnonzero((component[k + 1 : b] != component[k]) & ((block[k + 1 : b] != block[k]) | (not two))) + k + 1
-                if len(rest):
-                    rest = rest[(sketch[rest] == sketch[k]).sum(axis=1) >= limit.least_agreement]
-                    rest = rest[keys[k][(keys[rest] == keys[k]).argmax(axis=1)] == band[k]]
-                    found.append(np.stack([np.full(len(rest), ids[k]), ids[rest]]))
-        pairs = np.concatenate(found, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.max(axis=0)), pa.array(pairs.min(axis=0))], ["a", "b"])
+                rest = np.flatnonzero((component[k + 1 : b] != component[k]) & ((block[k + 1 : b] != block[k]) | (left[k] == right[k]))) + k + 1
+                rest = rest[(sketch[rest] == sketch[k]).sum(axis=1) >= limit.least_agreement]
+                rest = rest[keys[k][(keys[rest] == keys[k]).argmax(axis=1)] == band[k]]
+                if not len(rest):
+                    continue
+                at, mine = rest - a, shingles[first[k - a] : first[k - a + 1]]
+                own[mine] = True
+                common = w.sums(own[shingles[_ranges(first[at], first[at + 1])]], np.concatenate([[0], np.cumsum(sizes[at])]))
+                own[mine] = False
+                for other in rest[100 * common >= limit.percent * (len(mine) + sizes[at] - common)]:
+                    if component[other] != component[k]:
+                        links.append((ids[k], ids[other]))
+                        component[a:b][component[a:b] == component[other]] = component[k]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.max(axis=1)), pa.array(pairs.min(axis=1))], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_percent: int = 85) -> DataFrame:
@@ -170,20 +192,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents whose sets have a similarity of `min_percent` or more are linked, and
     `component_id` is the smallest id reachable over links; only that document
     is kept. Null and blank texts have no shingles and are linked with nothing.
-    Rows with equal ids count as copies of one document only if their texts agree.
+    Rows with equal ids count as copies of one document only if their texts agree. A row
+    without an id is a document of its own: kept, with a null `component_id`.
 
     Equal sets collapse to their smallest id first. Each bucket of a band is
     compared with its best connected member, which joins most groups of
     copies over few pairs; then only members that are still in different
-    components are compared among themselves, in blocks.
+    components are compared among themselves, in blocks, and only links that join
+    two components leave a block.
     """
     job, limit = "near-duplicates", limit_of(min_percent)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prints = stored(texts.mapInArrow(partial(_fingerprint, limit), "id long, n_shingles long, set_key binary, sketch binary, bands array<long>"), job)
-    classes = prints.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "sketch", "bands")).alias("least"))
-    buckets = classes.select("least.id", F.explode("least.bands").alias("band"))
-    crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(buckets.join(crowded, "band"), job)
+    classes = prints.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("least"))
+    buckets = classes.select("least.id", "least.n_shingles", F.explode("least.bands").alias("band"))
+    crowded = buckets.groupBy("band").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    members = stored(buckets.drop("n_shingles").join(crowded, "band"), job)
 
     weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
     hubs = members.join(weights, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
@@ -194,25 +218,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component = smallest_reachable(links)
     labelled = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sketch = classes.select("least.id", "least.sketch")
-    open_ = labelled.join(split, "band", "left_semi").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    open_ = open_.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1))).join(sketch, "id")
-    compared = open_.select("band", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "id", "component", "block", "sketch")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    open_ = labelled.join(split, "band", "left_semi").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("blocks", blocks)
+    open_ = open_.drop("size", "shingles").join(classes.select("least.id", "least.sketch"), "id").join(sets, "id")
+    open_ = open_.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    compared = open_.select("band", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "id", "component", "block", "sketch", "shingles")
     compared = compared.repartition("band", "left", "right").sortWithinPartitions("band", "left", "right")
-    more = _verified(compared.mapInArrow(partial(_unlinked_pairs, limit), "a long, b long").distinct(), sets, limit)
+    more = compared.mapInArrow(partial(_joining_links, limit), "a long, b long")
     component = smallest_reachable(links.union(more))
 
     least = classes.select("set_key", F.col("least.id").alias("class")).join(component.withColumnRenamed("id", "class"), "class", "left")
     found = prints.select("id", "n_shingles", "set_key").join(least, "set_key", "left")
-    result = F.coalesce("component", "class", "id")
-    return found.select(F.col("id").alias(id_column), "n_shingles", result.alias("component_id"), (F.col("id") == result).alias("kept"))
+    result = F.when(F.col("id").isNotNull(), F.coalesce("component", "class", "id"))
+    kept = F.coalesce(F.col("id") == result, F.lit(True))
+    return found.select(F.col("id").alias(id_column), "n_shingles", result.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", min_percent: int = 85) -> DataFrame:
     """The rows of `docs` that stand for their group of near-duplicates, with all columns."""
-    kept = near_duplicates(docs, id_column, min_percent=min_percent).where("kept").select(id_column).distinct()
-    return docs.join(kept, id_column, "left_semi")
+    found = near_duplicates(docs, id_column, min_percent=min_percent).groupBy(id_column).agg(F.max("kept").alias("kept"))
+    return docs.join(found.where("not kept"), id_column, "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
