@@ -9,8 +9,10 @@ worker and slice of texts, and its ids are joined back by position.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,22 +43,31 @@ def _load(model: bytes) -> SentencePieceProcessor:
 
 
 class _Table:
-    """Ids of the marked words met so far."""
+    """Ids of the marked words met so far, one after the other."""
 
     def __init__(self, model: bytes):
         self.processor = _load(model)
-        self.ids: dict[str, np.ndarray] = {}
-
-    def look_up(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each distinct word, given without its first mark."""
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
-        new = [word for word in words if word not in self.ids]
-        for word, ids in zip(new, self.processor.encode(new, num_threads=1), strict=True):
-            self.ids[word] = np.array(ids, np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
         # An empty text has no ids, but an empty word still has its mark.
-        self.ids[""] = np.array([self.processor.piece_to_id(MARK)], np.int32)
-        return [self.ids[word] for word in words]
+        self.row = {"": 0}
+        self.ids = array("i", [self.processor.piece_to_id(MARK)])
+        self.bounds = array("q", [0, 1])
+
+    def look_up(self, words: pa.DictionaryArray) -> pa.LargeListArray:
+        """The ids of each word, given without its first mark."""
+        if len(self.row) > TABLE_WORDS:
+            self._forget()
+        distinct = words.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.row]
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new)), strict=True))
+        found = self.processor.encode(new, num_threads=1)
+        self.bounds.extend(accumulate(map(len, found), initial=self.bounds.pop()))
+        self.ids.extend(chain.from_iterable(found))
+        rows = np.fromiter(map(self.row.__getitem__, distinct), np.int64, len(distinct))
+        known = pa.LargeListArray.from_arrays(pa.array(np.array(self.bounds)), pa.array(np.array(self.ids)))
+        return known.take(pa.array(rows[words.indices.to_numpy()]))
 
 
 @cache
@@ -96,12 +107,9 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
         table = _table(model)
         for batch in w.sliced(batches, "text"):
             words, first = _marked_words(batch.column("text"))
-            ids = table.look_up(words.dictionary.to_pylist())
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
-            flat = np.concatenate([*ids, np.zeros(0, np.int32)])
-            joined = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(flat)).take(words.indices)
-            offsets = joined.offsets.to_numpy()[first].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets), joined.values)], ["id", "ids"])
+            ids = table.look_up(words)
+            offsets = ids.offsets.to_numpy()[first].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets), ids.values)], ["id", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(encode, f"id {dict(rows.dtypes)['id']}, ids array<int>").withColumnRenamed("id", id_column)
@@ -116,7 +124,10 @@ def decode_ids(tokens: DataFrame, model: bytes, ids_column: str = "ids", text_co
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)
-                texts = [processor.decode(ids) if ids else "" for ids in part.column(ids_column).to_pylist()]
+                lists = part.column(ids_column)
+                ids = lists.flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
+                texts = [processor.decode(ids[a:b]) if b > a else "" for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, text_column])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in tokens.dtypes)
