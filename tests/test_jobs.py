@@ -81,12 +81,11 @@ def test_merge_replay_changes_nothing(spark, sf001, scratch):
 
 def test_restate_keeps_a_versioned_history(spark, sf001, scratch):
     from tidewater.plans import cylinder_oil
-    from tidewater.schemas import HOURS_HISTORY
-    from tidewater.sources.history import VersionedTable
+    from tidewater.plans.hours_history import HoursHistory
     state = os.path.join(scratch, "restate-state")
     out = cylinder_oil.run_propelling_hours_restate(spark, sf001, state_root=state)
-    table = VersionedTable(spark, os.path.join(state, "history"), HOURS_HISTORY)
-    assert table.latest().version == 2 and table.latest().progress == "2026-12-31"
+    history = HoursHistory(spark, os.path.join(state, "history"))
+    assert history.current.version == 2 and history.progress == "2026-12-31"
     _same(out, cylinder_oil.propelling_hours_restate(spark.read.parquet(os.path.join(sf001, "noon_reports.parquet"))))
 
 

@@ -139,6 +139,21 @@ def lag_and_duration(df: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> D
     return with_prop_hours(with_last_span_type(df, tie_cols))
 
 
+def vessel_carry(hours: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
+    """(imono, CarrySeconds, CarrySpanType): each vessel's propelling seconds over ``hours`` and its last span type."""
+    return hours.groupBy("imono").agg(
+        F.sum(duration_seconds("PropHours")).cast(CUMU_SECONDS_TYPE).alias("CarrySeconds"),
+        F.max_by("spantype", F.struct("reporttime", *tie_cols)).alias("CarrySpanType"))
+
+
+def seeded_lag_and_duration(increment: DataFrame, carry: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
+    """LastSpanType and PropHours within ``increment``, each vessel's first row following its ``CarrySpanType``."""
+    start = F.lit("0001-01-01").cast("timestamp_ntz").alias("reporttime")
+    seeds = carry.select("imono", start, F.col("CarrySpanType").alias("spantype"), F.lit(True).alias("__seed"))
+    lagged = with_last_span_type(increment.unionByName(seeds, allowMissingColumns=True), tie_cols)
+    return with_prop_hours(lagged.where(F.col("__seed").isNull()).drop("__seed"))
+
+
 def propelling_hours(reports: DataFrame, tie_cols: Sequence[str] = ("eventid",)) -> DataFrame:
     """Hours and running totals over ``reports`` as one batch on an empty history."""
     return propelling_hours_one_pass(reports, tie_cols)

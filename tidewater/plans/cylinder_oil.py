@@ -23,12 +23,15 @@ from tidewater.operators.hours import (
     propelling_hours,
     restate,
     restate_seeded,
+    seeded_lag_and_duration,
+    vessel_carry,
+    with_totals,
 )
 from tidewater.operators.joins import broadcast_if_small, decode_codes
 from tidewater.operators.replay import replay_runs
-from tidewater.schemas import CO_INCREMENT, HOURS_HISTORY
+from tidewater.plans.hours_history import HoursHistory
+from tidewater.schemas import CO_INCREMENT
 from tidewater.session import new_work_dir
-from tidewater.sources.history import VersionedTable
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2026-12-31"
@@ -138,12 +141,19 @@ def cutoff_lost_reports(noon_reports: DataFrame, run_date: str = DEFAULT_RUN_DAT
 
 
 def lag_scope_discrepancy(noon_reports: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Reports whose hours differ between the increment-only lag and the seeded lag."""
-    history, increment = hours_history_and_increment(noon_reports, run_date)
-    batch = restate(history, lag_and_duration(increment)).select(
+    """Reports whose hours differ between the increment-only lag and the seeded lag.
+
+    Both rules leave the history before the increment alone, so it is only summed up per vessel.
+    """
+    kept = kept_reports(noon_reports)
+    increment = kept.where(F.col("reporttime") >= day_start(run_date, LOOKBACK_DAYS))
+    cut = F.coalesce(increment_cutoff(increment), day_start(run_date, 1))
+    history = kept.where((F.col("reporttime") < day_start(run_date, 1)) & (F.col("reporttime") < cut))
+    carry = vessel_carry(lag_and_duration(history))
+    batch = with_totals(lag_and_duration(increment), carry=carry).select(
         "eventid", "imono", "reporttime", F.col("PropHours").alias("batch_prop_hours"),
         F.col("CumuPropHours").alias("batch_total"))
-    true = restate_seeded(history, increment).select(
+    true = with_totals(seeded_lag_and_duration(increment, carry), carry=carry).select(
         "eventid", F.col("PropHours").alias("true_prop_hours"),
         F.col("CumuPropHours").alias("true_total"))
     both = batch.join(true, "eventid")
@@ -182,16 +192,15 @@ def run_propelling_hours_full(spark: SparkSession, root: str) -> DataFrame:
 
 def run_propelling_hours_restate(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                                  state_root: str | None = None) -> DataFrame:
-    """The daily hours job against a stored history: the history is kept as a
-    typed, versioned table, and the restated version replaces it only once it
-    is completely written."""
-    table = VersionedTable(spark, f"{state_root or new_work_dir(spark, 'hours_history')}/history",
-                           HOURS_HISTORY)
-    history, increment = hours_history_and_increment(Tables(spark, root).noon_reports, run_date)
-    current = table.latest() or table.commit(history.select(*HOURS_COLUMNS), "seed")
-    stored = table.read(current)
-    new = restate(stored, lag_and_duration(increment)).select(*HOURS_COLUMNS)
-    return table.read(table.commit(new, run_date, current))
+    """The daily hours job against a stored history, of which only the days from the
+    increment's first report on are read and written."""
+    history = HoursHistory(spark, f"{state_root or new_work_dir(spark, 'hours_history')}/history")
+    kept = kept_reports(Tables(spark, root).noon_reports)
+    if history.current is None:
+        history.apply(lag_and_duration(kept.where(F.col("reporttime") < day_start(run_date, 1))), "seed")
+    increment = kept.where(F.col("reporttime") >= day_start(run_date, LOOKBACK_DAYS))
+    history.apply(lag_and_duration(increment), run_date)
+    return history.read()
 
 
 def run_propelling_hours_true_total(spark: SparkSession, root: str,
@@ -295,10 +304,3 @@ def seed_enriched_history(noon_reports: DataFrame, engine_info: DataFrame, feed_
     enriched = enrich_reports(reports, engine_info, feed_rate,
                               vessel_directory(vessel_info, code_master))
     return propelling_hours(enriched.where(F.col("imono").isNotNull()), ENRICHED_TIES)
-
-
-def apply_increment(history: DataFrame, increment: DataFrame) -> DataFrame:
-    """The daily step on the enriched history: lag within the increment, cut the
-    history at the increment's earliest time, recompute the totals."""
-    inc = lag_and_duration(increment.where(F.col("imono").isNotNull()), ENRICHED_TIES)
-    return restate(history, inc, ENRICHED_TIES).select(*ENRICHED_HOURS_COLUMNS)

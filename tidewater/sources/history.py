@@ -198,18 +198,15 @@ class SegmentedHistory:
     ``before`` (all rows when it is null).  Rewriting a history's tail writes
     one new segment holding the days from a given day on, and bounds every
     earlier segment by that day, so the cost of a commit follows the tail, not
-    the whole history.  After ``max_segments`` segments the next commit writes
-    the whole history as one segment again.  Commits are atomic as in
-    ``VersionedTable``.
+    the whole history.  ``compact`` writes the history as one segment again.
+    Commits are atomic as in ``VersionedTable``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_column: str,
-                 max_segments: int = 16):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_column: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.day_column = day_column
-        self.max_segments = max_segments
         self.stored_schema = StructType(schema.fields + [StructField(day_column, DateType(), True)])
 
     @property
@@ -261,10 +258,10 @@ class SegmentedHistory:
         kept = list(current.segments) if current else []
         if tail is None:
             return self._record(version, kept, progress)
-        if len(kept) + 1 > self.max_segments:
-            whole = self.read(current).where(F.col(self.day_column) < F.lit(from_day)).unionByName(
-                tail.select(*self.stored_schema.fieldNames()))
-            return self._record(version, [(self._write_segment(whole, version), None)], progress)
         bounded = [(p, from_day if b is None or b > from_day else b) for p, b in kept]
         return self._record(version, bounded + [(self._write_segment(tail, version), None)], progress)
 
+    def compact(self, current: SegmentedCommit) -> SegmentedCommit:
+        """Next version: the rows of ``current`` as one segment."""
+        version = current.version + 1
+        return self._record(version, [(self._write_segment(self.read(current), version), None)], current.progress)

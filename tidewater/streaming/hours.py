@@ -10,10 +10,8 @@ commit is one atomic record, so a batch interrupted before it is redone once
 after a restart and a repeated marker finds its runs already applied.
 
 Only the history's tail changes: the runs replace rows from their earliest
-cutoff on.  A commit therefore writes the days from the cutoff day on (that
-day's earlier rows keep their stored hours), gives the new rows each vessel's
-exact carried total, and reuses the stored days before it.  Only landed
-reports that the due runs can fetch are read.
+cutoff on, and the stored days before it are neither read nor written.  Only
+landed reports that the due runs can fetch are read.
 """
 
 from __future__ import annotations
@@ -23,18 +21,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
 
-from tidewater.operators.hours import CUMU_SECONDS_TYPE, HOURS_COLUMNS, kept_reports, with_totals
+from tidewater.operators.hours import kept_reports
 from tidewater.operators.replay import LOOKBACK_DAYS, replay_increments
-from tidewater.schemas import HOURS_HISTORY, NOON_REPORTS
-from tidewater.sources.history import SegmentedHistory
+from tidewater.plans.hours_history import HoursHistory
+from tidewater.schemas import NOON_REPORTS
 from tidewater.streaming.markers import read_markers
 
-# The stored history keeps each row's exact running total next to the hours.
-STREAM_HISTORY = StructType(HOURS_HISTORY.fields + [StructField("CumuSeconds", DecimalType(38, 6), True)])
-DAY = "report_day"
-
 
 class HoursStreamState:
     """Landed reports and the versioned hours history kept below one folder."""
@@ -42,14 +35,10 @@ class HoursStreamState:
     def __init__(self, spark: SparkSession, landing: str, state_root: str):
         self.spark = spark
         self.landing = landing
-        self.history = SegmentedHistory(spark, f"{state_root}/history", STREAM_HISTORY, DAY)
-        # This job is the history's only writer, so its newest commit is read
-        # once per start and then tracked in memory.
-        self.current = self.history.latest()
+        self.history = HoursHistory(spark, f"{state_root}/history")
 
     def last_run(self) -> dt.date | None:
-        commit = self.current
-        return dt.date.fromisoformat(commit.progress) if commit and commit.progress else None
+        return dt.date.fromisoformat(self.history.progress) if self.history.progress else None
 
     def apply_runs(self, first_run: dt.date, last_run: dt.date,
                    before_commit: Callable[[dt.date], None] | None = None) -> None:
@@ -64,23 +53,7 @@ class HoursStreamState:
         new_rows, cut = replay_increments(received, str(first_run), str(last_run))
         if before_commit is not None:
             before_commit(last_run)
-        if cut is None:
-            self.current = self.history.commit_tail(None, None, str(last_run), self.current)
-            return
-        old = self.history.read(self.current)
-        before_cut = old.where(F.col("reporttime") < F.lit(cut))
-        carry = before_cut.groupBy("imono").agg(
-            F.max_by("CumuSeconds", F.struct("reporttime", "eventid")).alias("CarrySeconds"))
-        fresh = (with_totals(new_rows, carry=carry, keep_seconds=True)
-                 .withColumn("CumuSeconds", F.col("CumuSeconds").cast(CUMU_SECONDS_TYPE))
-                 .withColumn(DAY, F.to_date("reporttime")))
-        stored = self.history.stored_schema.fieldNames()
-        same_day = before_cut.where(F.col(DAY) == F.lit(cut.date()))
-        tail = same_day.select(*stored).unionByName(fresh.select(*stored))
-        self.current = self.history.commit_tail(tail, cut.date(), str(last_run), self.current)
-
-    def read(self) -> DataFrame:
-        return self.history.read(self.current).select(*HOURS_COLUMNS)
+        self.history.replace_tail(new_rows, cut, str(last_run))
 
 
 def run_hours_stream(spark: SparkSession, landing: str, markers: str, state_root: str, checkpoint: str,
@@ -108,4 +81,4 @@ def run_hours_stream(spark: SparkSession, landing: str, markers: str, state_root
              .trigger(availableNow=True).start())
     query.awaitTermination()
     state.apply_runs(due_from(), last, before_commit)
-    return state.read()
+    return state.history.read()
