@@ -41,10 +41,8 @@ def _norm(v, digits: int):
         return v.isoformat()
     if hasattr(v, "to_pydatetime"):
         return _norm(v.to_pydatetime(), digits)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 

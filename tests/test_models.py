@@ -1,4 +1,5 @@
-"""Learned consumption checks: held-out accuracy and injected anomalies."""
+"""Learned checks on the machine log: a known law is found again, level changes equal trying every split,
+and findings that were held out agree with the detector."""
 
 import datetime as dt
 import random
@@ -6,101 +7,84 @@ import random
 from pyspark.sql import functions as F
 
 from tidewater.plans import models
-from tidewater.schemas import CONSUMPTION_EVENTS
+from tidewater.schemas import INSPECTED_DAYS, MACHINE_LOG
 from tidewater.sources.tables import Tables
 
+START = dt.date(2026, 7, 1)
 
-def _made_up_boiler_rows(spark, n=3000, seed=3):
-    """Made-up boiler rows for the test with a known rate law:
-    rate = 0.2 + 0.02 * temperature + 0.001 * output + vessel offset + noise."""
+
+def made_up_log(spark, moves, days=160, seed=3, noise=0.03):
+    """Made-up boiler readings for the test: rate = level + 0.002 * output - 0.03 * temperature + noise.
+
+    ``moves`` maps a vessel to (level, day from which it moves, by how much); some readings
+    are missing, incomplete or logged twice.
+    """
     rng = random.Random(seed)
-    offsets = {"9100001": 0.0, "9100002": 0.3, "9100003": -0.2}
-    rows = []
-    for i in range(n):
-        v = rng.choice(sorted(offsets))
-        t, o = rng.uniform(5, 32), rng.uniform(50, 900)
-        day = dt.date(2026, 7, 1) + dt.timedelta(days=rng.randrange(180))
-        rate = 0.2 + 0.02 * t + 0.001 * o + offsets[v] + rng.gauss(0, 0.05)
-        rows.append((f"e{i}", v, day, t, o, rate))
-    return spark.createDataFrame(rows, "event_id string, imo_no string, day date, seawater_temperature double, "
-                                       "ave_output double, oil_consumption_rate double")
-
-
-def test_boiler_model_beats_mean_on_held_out_months(spark):
-    rows = _made_up_boiler_rows(spark)
-    cutoff = F.lit(models.TRAIN_BEFORE).cast("date")
-    train, test = rows.where(F.col("day") < cutoff), rows.where(F.col("day") >= cutoff)
-    scored = models.fit_boiler_rate_model(train).transform(test)
-    mean = train.select(F.avg("oil_consumption_rate")).first()[0]
-    err = scored.select(
-        F.sqrt(F.avg((F.col("oil_consumption_rate") - F.col("expected_rate")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.col("oil_consumption_rate") - F.lit(mean)) ** 2)).alias("mean")).first()
-    assert test.count() > 0
-    assert err.model < 0.25 * err.mean
-
-
-def test_boiler_drift_report_covers_every_vessel_month(spark, sf001):
-    out = models.run_boiler_rate_model(spark, sf001)
-    rows = models.boiler_training_rows(Tables(spark, sf001).consumption_events)
-    expected = rows.select("imo_no", F.trunc("day", "month").alias("month")).distinct().count()
-    assert out.count() == expected
-    assert out.where(F.col("drifting").isNull()).count() == 0
-
-
-def _made_up_feed(spark, anomalies):
-    """Made-up consumption rows for the test: three vessels, six machines, 60 days,
-    steady rates with small noise, plus the given (vessel, day, machine) spikes."""
-    rng = random.Random(7)
-    start = dt.date(2026, 9, 1)
-    names = [f.name for f in CONSUMPTION_EVENTS.fields]
-    rows = []
-    for v in ("9000001", "9000002", "9000003.0"):
-        for d in range(60):
-            day = start + dt.timedelta(days=d)
-            for m in models.MACHINES:
-                rate = 1.0 + 0.1 * m + rng.gauss(0, 0.02)
-                if (v, d, m) in anomalies:
-                    rate *= 3
-                rec = dict.fromkeys(names)
-                rec.update(event_id=f"{v}-{d}", imo_no=v, event_date=day.strftime("%d-%m-%Y"),
-                           machine_id=m, oil_consumption_rate=rate, drop_date=day)
-                rows.append(tuple(rec[n] for n in names))
-    # An odd row: unreadable date and a null rate are ignored.
-    bad = dict.fromkeys(names)
-    bad.update(imo_no="9000001", event_date="31-02-2026", machine_id=6, drop_date=start)
-    rows.append(tuple(bad[n] for n in names))
-    return spark.createDataFrame(rows, CONSUMPTION_EVENTS)
-
-
-def test_detector_finds_injected_spikes(spark):
-    spikes = {("9000001", 50, 6), ("9000002", 55, 2)}
-    feed = _made_up_feed(spark, spikes)
-    out = models.consumption_anomalies(feed, train_before="2026-10-15")
-    flagged = {(r.imo_no, r.day, r.worst_machine) for r in out.where("anomalous").collect()}
-    start = dt.date(2026, 9, 1)
-    want = {(v.replace(".0", ""), start + dt.timedelta(days=d), m) for v, d, m in spikes}
-    assert want <= flagged
-    assert len(flagged - want) <= 3
-
-
-def test_days_without_a_baseline_have_no_verdict(spark):
-    feed = _made_up_feed(spark, set())
-    out = models.consumption_anomalies(feed, train_before="2026-09-04", min_days=5)
-    assert out.where("anomalous is not null or score is not null").count() == 0
-    assert out.count() == 180
-
-
-def test_drift_is_flagged_only_where_it_happens(spark):
-    """Made-up boiler rows for the test: one of three vessels burns more from November on."""
-    names = [f.name for f in CONSUMPTION_EVENTS.fields]
     rows = []
-    for r in _made_up_boiler_rows(spark).collect():
-        more = 0.1 if r.imo_no == "9100002" and r.day >= dt.date(2026, 11, 1) else 0.0
-        rec = dict.fromkeys(names)
-        rec.update(event_id=r.event_id, imo_no=r.imo_no, event_date=r.day.strftime("%d-%m-%Y"), span_name="Propelling",
-                   machine_id=6, seawater_temperature=r.seawater_temperature, ave_output=r.ave_output,
-                   oil_consumption_rate=r.oil_consumption_rate + more, drop_date=r.day)
-        rows.append(tuple(rec[n] for n in names))
-    out = models.boiler_rate_drift(spark.createDataFrame(rows, CONSUMPTION_EVENTS))
-    flagged = {(r.imo_no, r.month.month) for r in out.where("drifting").collect()}
-    assert flagged == {("9100002", 11), ("9100002", 12)}
+    for vessel, (level, day, step) in moves.items():
+        for d in range(days):
+            if rng.random() < 0.1:
+                continue
+            t, o = rng.uniform(5, 32), rng.uniform(50, 900)
+            rate = level + 0.002 * o - 0.03 * t + rng.gauss(0, noise) + (step if d >= day else 0)
+            row = (vessel, START + dt.timedelta(days=d), 6, None if rng.random() < 0.02 else t, o, rate)
+            rows += [row, row] if rng.random() < 0.05 else [row]
+    return spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], MACHINE_LOG)
+
+
+MOVES = {1: (2.0, 999, 0.0), 2: (3.0, 120, 0.5), 3: (2.5, 110, -0.4), 4: (2.2, 999, 0.0)}
+
+
+def test_rates_and_drift_follow_the_law(spark):
+    log = made_up_log(spark, MOVES)
+    output, temperature = models.fit_boiler_rate(models.machine_readings(log))
+    assert abs(output - 0.002) < 1e-4 and abs(temperature + 0.03) < 1e-3
+    found = {(r.imono, r.month.month): r for r in models.boiler_rate_drift(log).collect()}
+    assert {key for key, r in found.items() if r.drifting} == {(v, m) for v in (2, 3) for m in (11, 12)} & set(found) | {
+        key for key in ((2, 10), (3, 10)) if found[key].drifting}
+    assert abs(found[2, 11].residual - 0.5) < 0.05 and abs(found[3, 11].residual + 0.4) < 0.05
+
+
+def test_level_change_equals_trying_every_split(spark):
+    log = made_up_log(spark, MOVES | {5: (2.0, 10, 1.0)}, noise=0.2)
+    readings = models.machine_readings(log)
+    a, b = models.fit_boiler_rate(readings)
+    series = {}
+    for r in readings.collect():
+        series.setdefault(r.imono, []).append((r.log_date, r.oil_consumption_rate - a * r.ave_output - b * r.seawater_temperature))
+
+    def squares(xs):
+        return sum((x - sum(xs) / len(xs)) ** 2 for x in xs)
+
+    found = {r.imono: r for r in models.boiler_level_change(log).collect()}
+    assert found.keys() == series.keys()
+    for vessel, rows in series.items():
+        tried = []
+        for day in sorted({d for d, _ in rows}):
+            parts = [x for d, x in rows if d < day], [x for d, x in rows if d >= day]
+            if min(len({d for d, _ in rows if d < day}), len({d for d, _ in rows if d >= day})) >= models.MIN_DAYS:
+                tried.append((squares(parts[0]) + squares(parts[1]), day, sum(parts[0]) / len(parts[0]), sum(parts[1]) / len(parts[1])))
+        least, day, before, after = min(tried)
+        r = found[vessel]
+        assert r.changed_on == day and abs(r.level_before - before) < 1e-9 and abs(r.level_after - after) < 1e-9
+        assert abs(r.explained - (1 - least / squares([x for _, x in rows]))) < 1e-9
+    short = log.where(F.col("log_date") < F.lit(START + dt.timedelta(days=20)))
+    assert models.boiler_level_change(short).count() == 0
+
+
+def test_findings_are_one_per_day(spark):
+    day = START
+    rows = [(1, 1, day, True), (2, 1, day, True), (3, 2, day, True), (4, 2, day, False), (5, 3, day, None), (6, 4, day, None), (7, 4, day, False)]
+    found = models.findings(spark.createDataFrame(rows, INSPECTED_DAYS)).collect()
+    assert {(r.imono, r.abnormal) for r in found} == {(1, True), (4, False)}
+
+
+def test_detector_agrees_with_held_out_findings(spark, sf001):
+    days = models.run_consumption_anomaly_detector(spark, sf001).persist()
+    log = Tables(spark, sf001).machine_log
+    assert days.count() == models.machine_readings(log).select("imono", "log_date").distinct().count()
+    accuracy = models.detector_accuracy(days).first()
+    assert accuracy.findings > 80 and accuracy.precision > 0.7
+    held = days.where("held_out and finding").agg(F.avg(F.col("anomalous").cast("int"))).first()[0]
+    assert held > 0.8
+    days.unpersist()

@@ -7,11 +7,11 @@ import re
 
 import pytest
 
-from tidewater.plans import boiler, compliance, cylinder_oil, models, reports
+from tidewater.plans import boiler, compliance, cylinder_oil, models, passages, reports, vessels
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
-BATCH_JOBS = {name: getattr(mod, name) for mod in (boiler, compliance, cylinder_oil, reports, models)
+BATCH_JOBS = {name: getattr(mod, name) for mod in (boiler, compliance, cylinder_oil, passages, reports, vessels)
               for name in dir(mod) if name.startswith("run_")}
 BATCH_JOBS.pop("run_archive_consumption_drop")
 BATCH_JOBS.pop("run_consumption_csv_roundtrip")

@@ -39,8 +39,12 @@ def normalize_event_date(c: Column | str) -> Column:
 
 
 def parse_offset_timestamp(c: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss[.fraction] +HH:mm' text as a UTC instant; null if unparseable."""
-    return F.try_to_timestamp(_c(c), F.lit(OFFSET_TIMESTAMP_PATTERN))
+    """'yyyy-MM-dd HH:mm:ss[.fraction] +HH:mm' text as a UTC instant; null if unparseable.
+
+    The pattern would also take 'Z' for the offset, which the feed's form doesn't allow.
+    """
+    c = _c(c)
+    return F.when(~c.endswith("Z"), F.try_to_timestamp(c, F.lit(OFFSET_TIMESTAMP_PATTERN)))
 
 
 def coerce_timestamp_ntz(c: Column | str) -> Column:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 # Spellings the feed uses for a true and a false flag.
 TRUE_WORDS = ["TRUE", "True"]
 FALSE_WORDS = ["FALSE", "False"]
+# A cast alone would also read endings such as the d in '1d'.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def flag_to_int(c: Column | str) -> Column:
     """1 for 'TRUE', 'True' or a number equal to 1; 0 for 'FALSE', 'False', a
     number equal to 0 or null; null for anything else."""
     c = F.col(c) if isinstance(c, str) else c
-    number = c.try_cast("double")
+    number = F.when(c.rlike(NUMBER), c.try_cast("double"))
     return (
         F.when(c.isNull(), F.lit(0))
         .when(c.isin(*TRUE_WORDS), F.lit(1))

@@ -92,3 +92,23 @@ def exact_median(df: DataFrame, key: str, value: str, out: str, parts_per_unit:
     low = F.min(F.when(twice >= F.col("total"), F.col(value)))
     high = F.min(F.when(twice > F.col("total"), F.col(value)))
     return summed.join(totals, key).groupBy(key).agg(((low + high) / 2).alias(out))
+
+
+def latest_reading(rows: DataFrame, readings: DataFrame, key: str, time: str, out: str) -> DataFrame:
+    """``rows`` with ``out``: the key's latest reading at or before the row's time, as a struct led by ``time``.
+
+    ``readings`` has the columns ``key`` and ``time``, and one row for each pair of them.
+    Both sides are ordered together within days; the last reading of earlier days is
+    carried over, however old it is.
+    """
+    values = F.struct(time, *[c for c in readings.columns if c not in (key, time)])
+    both = (rows.withColumn("__row", F.lit(True))
+                .unionByName(readings.select(key, time, values.alias(out)), allowMissingColumns=True)
+                .withColumn("__day", F.to_date(time)))
+    # The frame takes in all rows of an equal time, so a reading at the row's own time counts.
+    upto = Window.partitionBy(key, "__day").orderBy(time)
+    days = both.groupBy(key, "__day").agg(F.max(out).alias("__last"))
+    before = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(key, "__day", F.max("__last").over(before).alias("__carried"))
+    found = both.withColumn("__own", F.max(out).over(upto)).where("__row").join(carried, [key, "__day"])
+    return found.select(*rows.columns, F.coalesce("__own", "__carried").alias(out))

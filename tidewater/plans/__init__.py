@@ -6,12 +6,17 @@ source tables that state what a query returns, used to test it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stating the result of query ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The DuckDB statement stating the result of query ``name``.
+
+    A statement may build on another one by naming it in braces.
+    """
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda used: f"({reference_sql(used[1])})", text)
 
 
 def reference_sql_names() -> list[str]:

@@ -103,6 +103,23 @@ CONSUMPTION_EVENTS = _schema(
     ("drop_date", DateType()),
 )
 
+MACHINE_LOG = _schema(
+    ("log_id", LongType()),
+    ("imono", LongType()),
+    ("log_date", DateType()),
+    ("machine_id", LongType()),
+    ("seawater_temperature", DoubleType()),
+    ("ave_output", DoubleType()),
+    ("oil_consumption_rate", DoubleType()),
+)
+
+INSPECTED_DAYS = _schema(
+    ("inspection_id", LongType()),
+    ("imono", LongType()),
+    ("log_date", DateType()),
+    ("abnormal", BooleanType()),
+)
+
 # The cleaned boiler history: the consumption feed with parsed instants,
 # normalised dates, integer flags and the first token of the span length.
 BOILER_HISTORY = StructType([
@@ -220,4 +237,6 @@ SOURCE_SCHEMAS = {
     "fleet": FLEET,
     "active_voyages": ACTIVE_VOYAGES,
     "consumption_events": CONSUMPTION_EVENTS,
+    "machine_log": MACHINE_LOG,
+    "inspected_days": INSPECTED_DAYS,
 }
