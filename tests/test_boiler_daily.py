@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans.boiler import boiler_report
-from tidewater.plans.compliance import missing_report_history
+from tidewater.plans.compliance import missing_report_history, read_matrix, status_matrix, update_matrix
 from tidewater.operators.consumption import boiler_history
 from tidewater.schemas import CONSUMPTION_EVENTS
-from tidewater.sources.history import VersionedTable
 from tidewater.streaming.boiler_daily import run_boiler_daily, state_tables
 
 ONE, TWO = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
@@ -77,7 +76,32 @@ def test_daily_job_takes_complete_drops_once(spark, events, fleet, scratch):
     tables = state_tables(spark, f"{root}/state")
     assert tables["boiler_report"].read().count() == tables["boiler_history"].read().count() == 5
     assert {r.reason for r in tables["quarantine"].read().collect()} == {"is_dg1_used", "machine_id"}
-    assert spark.read.parquet(f"{root}/state/archive").groupBy("business_date").count().count() == 2
-    matrix = spark.read.parquet(VersionedTable(spark, f"{root}/state/status_matrix", None).latest().path)
+    archive = spark.read.parquet(f"{root}/state/archive")
+    assert archive.where("business_date = drop_date").count() == archive.count() == events.count()
+    matrix = read_matrix(spark, f"{root}/state/status_matrix")
     assert sorted(tuple(r)[1:] for r in matrix.collect()) == [
         ("1", "One", "ok", "ok"), ("2", "Two", "ok", "missing"), ("3", "Three", "missing", "missing")]
+
+
+def test_matrix_keeps_the_sheets_of_other_months(spark, scratch):
+    """Made-up status rows arrive in three steps, the last one late; the kept matrix equals one built afresh."""
+    root = os.path.join(scratch, "status-matrix")
+    schema = "Division string, IMONo string, `Vessel Name` string, day date, `Event Date` string, `Report Status` string"
+
+    def rows(*found):
+        days = [(vessel, day and dt.date.fromisoformat(day), status) for vessel, day, status in found]
+        return spark.createDataFrame([("A", v, f"Name {v}", d, d and d.strftime("%d-%m-%Y"), s) for v, d, s in days], schema)
+
+    steps = [rows(("1", "2024-01-30", "ok"), ("2", "2024-01-30", "missing"), ("3", None, "missing")),
+             rows(("1", "2024-02-01", "ok"), ("2", "2024-02-02", "ok"), ("3", None, "missing")),
+             rows(("2", "2024-01-30", "ok"), ("1", "2024-01-29", "ok"), ("2", None, "missing"), ("3", None, "missing"))]
+    for step in steps:
+        update_matrix(spark, step, root)
+    every = steps[0].unionByName(steps[1]).unionByName(steps[2])
+    dates = sorted(r[0] for r in every.select("day").where("day is not null").distinct().collect())
+    expected = status_matrix(every, dates)
+    found = read_matrix(spark, root)
+    assert found.columns == expected.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    sheets = spark.read.parquet(f"{root}/commits").groupBy("progress").count().collect()
+    assert {r.progress: r["count"] for r in sheets} == {"2024-01": 2, "2024-02": 1}

@@ -10,12 +10,13 @@ from tidewater.functions.dates import parse_offset_timestamp
 from tidewater.functions.flags import flag_to_int
 from tidewater.functions.ids import imo_number
 from tidewater.operators.sequence import latest_reading
-from tidewater.plans import passages, reference_sql, vessels
+from tidewater.plans import compliance, passages, reference_sql, vessels
 
 CASES = {
     "sea_passages": passages.run_sea_passages,
     "feed_rate_in_force": passages.run_feed_rate_in_force,
     "consumption_span_coverage": passages.run_consumption_span_coverage,
+    "status_report_snapshots": compliance.run_status_report_snapshots,
     "vessel_identities": vessels.run_vessel_identities,
     "vessel_month_report": vessels.run_vessel_month_report,
 }

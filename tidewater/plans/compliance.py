@@ -9,19 +9,21 @@ over a bounded list of dates.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import format_event_date, month_start, parse_event_date
 from tidewater.functions.ids import normalize_imo_text
-from tidewater.schemas import STATUS_HISTORY
+from tidewater.schemas import STATUS_HISTORY, STATUS_SNAPSHOT
 from tidewater.session import new_work_dir
-from tidewater.sources.history import AppendLog
+from tidewater.sources.history import AppendLog, VersionedTable
 from tidewater.sources.tables import Tables
 
 OK = "ok"
 MISSING = "missing"
+VESSEL = ["Division", "IMONo", "Vessel Name"]
 # Calendar covered by the monthly missing-report rate.
 DEFAULT_FIRST_DAY = "2026-07-01"
 DEFAULT_LAST_DAY = "2026-12-31"
@@ -55,15 +57,17 @@ def fleet_silent_vessels(fleet: DataFrame, events: DataFrame) -> DataFrame:
     return fleet_vessels(fleet).join(seen, "IMONo", "left_anti").select("IMONo", "VesselName", "Division")
 
 
-def vessel_day_status(fleet: DataFrame, events: DataFrame, days: Column) -> DataFrame:
+def vessel_day_status(fleet: DataFrame, reported: DataFrame, days: Column) -> DataFrame:
     """Every fleet vessel on every day of ``days`` (an array of dates), 'ok' or 'missing'.
 
+    ``reported`` comes from ``reported_days``.
+
     The day list is bounded by the calendar, not by the data; each fleet
     vessel explodes it, so no join forms the vessel x day grid.
     """
     vessels = fleet_vessels(fleet)
     grid = vessels.select("Division", "IMONo", "VesselName", F.explode(days).alias("day"))
-    status = grid.join(reported_days(events), ["IMONo", "day"], "left")
+    status = grid.join(reported, ["IMONo", "day"], "left")
     return status.select(
         "Division", "IMONo", F.col("VesselName").alias("Vessel Name"), "day",
         F.when(F.col("machines") > 0, F.lit(OK)).otherwise(F.lit(MISSING)).alias("Report Status"))
@@ -77,37 +81,25 @@ def calendar(first_day: str, last_day: str) -> Column:
 def monthly_missing_rate(fleet: DataFrame, events: DataFrame,
                          first_day: str = DEFAULT_FIRST_DAY, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Share of fleet vessel-days without a report, per division and month."""
-    k = vessel_day_status(fleet, events, calendar(first_day, last_day))
+    k = vessel_day_status(fleet, reported_days(events), calendar(first_day, last_day))
     missing = (F.col("Report Status") == MISSING).cast("long")
     agg = k.groupBy("Division", month_start("day").alias("month")).agg(
         F.count(F.lit(1)).alias("vessel_days"), F.sum(missing).alias("missing_days"))
     return agg.withColumn("missing_rate", F.col("missing_days") / F.col("vessel_days"))
 
 
-def reported_dates(events: DataFrame) -> list[dt.date]:
-    """The parsed event dates the feed reports, in calendar order (bounded by the calendar)."""
-    return sorted(r["day"] for r in reported_days(events).select("day").distinct().collect())
-
-
-def missing_report_long(events: DataFrame, fleet: DataFrame,
-                        dates: list[dt.date] | None = None) -> DataFrame:
-    """The long status record: one row per fleet vessel and date (every reported
-    date of the feed by default), with the date also written dd-MM-yyyy."""
-    dates = reported_dates(events) if dates is None else dates
-    days = F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
-    status = vessel_day_status(fleet, events, days)
-    return status.select("Division", "IMONo", "Vessel Name",
-                         format_event_date("day").alias("Event Date"), "day", "Report Status")
-
-
-def missing_report_matrix(events: DataFrame, fleet: DataFrame,
-                          dates: list[dt.date] | None = None) -> DataFrame:
-    """One row per fleet vessel, one 'ok'/'missing' column per date, in calendar order.
+def missing_report_matrix(events: DataFrame, fleet: DataFrame) -> DataFrame:
+    """One row per fleet vessel, one 'ok'/'missing' column per reported date, in calendar order.
 
-    Without ``dates`` the reported dates are listed first.
+    The vessels' reported days are stored first, as both the dates and the cells come from them.
     """
-    dates = reported_dates(events) if dates is None else sorted(dates)
-    return status_matrix(missing_report_long(events, fleet, dates), dates)
+    spark = events.sparkSession
+    path = new_work_dir(spark, "reported_days")
+    reported_days(events).write.parquet(path)
+    reported = spark.read.parquet(path)
+    dates = sorted(r["day"] for r in reported.select("day").distinct().collect())
+    status = vessel_day_status(fleet, reported, F.lit(dates).cast("array<date>"))
+    return status_matrix(status.withColumn("Event Date", format_event_date("day")), dates)
 
 
 def status_matrix(status: DataFrame, dates: list[dt.date]) -> DataFrame:
@@ -117,9 +109,47 @@ def status_matrix(status: DataFrame, dates: list[dt.date]) -> DataFrame:
     so vessels that never reported are 'missing' throughout.
     """
     names = [d.strftime("%d-%m-%Y") for d in dates]
-    matrix = (status.groupBy("Division", "IMONo", "Vessel Name")
-                    .pivot("Event Date", names).agg(F.max("Report Status")))
-    return matrix.fillna(MISSING, subset=names).select("Division", "IMONo", "Vessel Name", *names)
+    matrix = status.groupBy(*VESSEL).pivot("Event Date", names).agg(F.max("Report Status"))
+    return matrix.fillna(MISSING, subset=names).select(*VESSEL, *names)
+
+
+def _sheets(table: VersionedTable) -> dict[str, str]:
+    """The folder of each month's newest sheet."""
+    if table.latest() is None:
+        return {}
+    newest = table.spark.read.parquet(table.commits_path).groupBy("progress").agg(F.max_by("path", "version").alias("path"))
+    return {r.progress: r.path for r in newest.collect()}
+
+
+def update_matrix(spark: SparkSession, status: DataFrame, root: str) -> None:
+    """Bring the kept matrix up to date with new rows of ``drop_status``.
+
+    The matrix is kept as one sheet per month. Only the sheets that hold the rows' own
+    dates are written anew; applying the same rows again changes nothing.
+    """
+    table = VersionedTable(spark, root, None)
+    sheets = _sheets(table)
+    days = sorted(r[0] for r in status.select("day").where("day is not null").distinct().collect())
+    for month, found in groupby(days, key=lambda day: day.strftime("%Y-%m")):
+        dates = set(found)
+        # Vessels without a date belong to every sheet.
+        rows = status.where(F.col("day").isNull() | F.col("day").isin(dates)).select(*VESSEL, "Event Date", "Report Status")
+        if month in sheets:
+            sheet = spark.read.parquet(sheets[month])
+            names = [name for name in sheet.columns if name not in VESSEL]
+            rows = rows.unionByName(sheet.unpivot(VESSEL, names, "Event Date", "Report Status"))
+            dates |= {dt.datetime.strptime(name, "%d-%m-%Y").date() for name in names}
+        matrix = status_matrix(rows, sorted(dates))
+        VersionedTable(spark, root, matrix.schema).commit(matrix, month)
+
+
+def read_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The kept matrix with the dates of all sheets, in calendar order."""
+    sheets = [spark.read.parquet(path) for _, path in sorted(_sheets(VersionedTable(spark, root, None)).items())]
+    matrix = sheets[0]
+    for sheet in sheets[1:]:
+        matrix = matrix.join(sheet, VESSEL, "full")
+    return matrix.fillna(MISSING)
 
 
 def drop_status(events: DataFrame, fleet: DataFrame, drops: Column) -> DataFrame:
@@ -141,6 +171,46 @@ def drop_status(events: DataFrame, fleet: DataFrame, drops: Column) -> DataFrame
         F.when(ok, OK).otherwise(MISSING).alias("Report Status"), (~ok).alias("is_missing"))
 
 
+def status_snapshots(events: DataFrame, fleet: DataFrame) -> DataFrame:
+    """The status report as it stood after each drop: a row per copy and fleet vessel with its 'ok' and missing days.
+
+    A report covers every day that a fleet vessel's row has named so far; a vessel is
+    'ok' on a day once a machine row for it has arrived. ``corrected`` counts the days that
+    the copy before still had as missing. A copy is dated the day after its drop.
+    """
+    rows = events.select("drop_date", normalize_imo_text("imo_no").alias("IMONo"), parse_event_date("event_date").alias("day"), "machine_id")
+    vessels = fleet_vessels(fleet).select("IMONo")
+    rows = rows.where("day is not null").join(vessels, "IMONo", "left_semi")
+    first = rows.groupBy("IMONo", "day").agg(
+        F.min("drop_date").alias("named"), F.min(F.when(F.col("machine_id").isNotNull(), F.col("drop_date"))).alias("ok"))
+    # A row per day: the calendar bounds it.
+    days = first.groupBy("day").agg(F.min("named").alias("named"))
+    drops = events.select(F.sort_array(F.collect_set("drop_date"))).scalar()
+    reports = first.where("ok is not null").drop("named").join(days, "day").groupBy("IMONo").agg(
+        F.collect_list(F.struct("day", "named", "ok")).alias("reports"))
+    copies = vessels.join(reports, "IMONo", "left").select(
+        "IMONo", F.coalesce("reports", F.array()).alias("reports"), F.explode(drops).alias("drop"),
+        days.select(F.sort_array(F.collect_list(F.struct("day", "named")))).scalar().alias("days"))
+    covered = F.filter("days", lambda x: x.named <= F.col("drop")).day
+    ok = F.filter("reports", lambda x: x.ok <= F.col("drop")).day
+    corrected = F.size(F.filter("reports", lambda x: (x.ok == F.col("drop")) & (x.named < F.col("drop"))))
+    return copies.select(F.date_add("drop", 1).alias("snapshot_date"), "IMONo", F.sort_array(ok).alias("ok"),
+                         F.array_except(covered, ok).alias("missing"), corrected.alias("corrected"))
+
+
+def keep_status_snapshots(spark: SparkSession, events: DataFrame, fleet: DataFrame, root: str) -> DataFrame:
+    """Keep a dated copy of the status report after every drop, and count each copy's days.
+
+    A copy that is already kept never changes.
+    """
+    log = AppendLog(spark, root, STATUS_SNAPSHOT)
+    dates = [r[0] for r in events.select(F.date_add("drop_date", 1)).distinct().collect() if r[0] is not None]
+    log.append_keyed(status_snapshots(events, fleet), "snapshot_date", partition_by=["snapshot_date"], keys=dates)
+    return log.read().groupBy("snapshot_date").agg(
+        F.max(F.size("ok") + F.size("missing")).cast("long").alias("days"), F.sum(F.size("ok")).alias("ok_days"),
+        F.sum(F.size("missing")).alias("missing_days"), F.sum("corrected").alias("corrected_days"))
+
+
 def missing_report_history(spark: SparkSession, events: DataFrame, fleet: DataFrame, history_root: str) -> DataFrame:
     """Append the status rows of every drop not yet in the history; return the whole history."""
     log = AppendLog(spark, history_root, STATUS_HISTORY)
@@ -167,6 +237,12 @@ def run_missing_report_history(spark: SparkSession, root: str, history_root: str
     return missing_report_history(spark, t.consumption_events, t.fleet, history_root or new_work_dir(spark, "status_history"))
 
 
+def run_status_report_snapshots(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
+    """The status report after every drop of the feed, kept as dated copies and counted."""
+    t = Tables(spark, root)
+    return keep_status_snapshots(spark, t.consumption_events, t.fleet, snapshot_root or new_work_dir(spark, "status_snapshots"))
+
+
 def run_missing_report_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return missing_report_matrix(t.consumption_events, t.fleet)

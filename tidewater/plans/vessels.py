@@ -11,7 +11,7 @@ from tidewater.functions.dates import EVENT_DATE_OUT_PATTERN, month_start
 from tidewater.functions.ids import imo_number
 from tidewater.operators.consumption import boiler_history
 from tidewater.operators.hours import kept_reports
-from tidewater.plans.compliance import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, MISSING, calendar, vessel_day_status
+from tidewater.plans.compliance import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, MISSING, calendar, reported_days, vessel_day_status
 from tidewater.plans.reports import cylinder_oil_consumed, monthly_propelling_hours
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import Tables
@@ -60,7 +60,7 @@ def vessel_month_report(noon_reports: DataFrame, engine_info: DataFrame, feed_ra
     day = F.to_date("event_date", EVENT_DATE_OUT_PATTERN)
     boiler = boiler_history(events).groupBy(imo_number("imo_no").alias("imono"), month_start(day).alias("month")).agg(
         F.count("*").alias("boiler_rows"), F.avg("oil_consumption_rate").alias("avg_boiler_rate"))
-    status = vessel_day_status(fleet, events, calendar(first_day, last_day))
+    status = vessel_day_status(fleet, reported_days(events), calendar(first_day, last_day))
     missing = status.groupBy(imo_number("IMONo").alias("imono"), month_start("day").alias("month")).agg(
         F.count_if(F.col("Report Status") == MISSING).alias("missing_days"))
     parts = [monthly_propelling_hours(noon_reports).select("imono", "month", "prop_hours"),

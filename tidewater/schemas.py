@@ -4,6 +4,7 @@ Sources are always read with these schemas; nothing is inferred.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -144,6 +145,15 @@ STATUS_HISTORY = _schema(
     ("is_missing", BooleanType()),
 )
 
+# One row per dated copy of the status report and fleet vessel.
+STATUS_SNAPSHOT = _schema(
+    ("snapshot_date", DateType()),
+    ("IMONo", StringType()),
+    ("ok", ArrayType(DateType())),
+    ("missing", ArrayType(DateType())),
+    ("corrected", IntegerType()),
+)
+
 # Auxiliary-boiler report for the fleet's staff.
 BOILER_REPORT = _schema(
     ("VoyageNo", StringType()),
@@ -173,6 +183,11 @@ BOILER_RUN = _schema(
     ("vessels_missing", LongType()),
 )
 
+# Vessel-days that the watch over silent vessels keeps, and its alerts.
+REPORT_DAY = _schema(("imono", LongType()), ("report_date", DateType()))
+ANSWERED_DAY = _schema(("imono", LongType()), ("report_date", DateType()), ("drop_date", DateType()))
+SILENCE_ALERT = _schema(("imono", LongType()), ("report_date", DateType()), ("alert_date", DateType()))
+
 # Restated propelling-hours history.
 HOURS_HISTORY = _schema(
     ("eventid", LongType()),

@@ -148,17 +148,17 @@ class AppendLog:
         records = self._records()
         return set() if records is None else {r["segment"] for r in records.select("segment").distinct().collect()}
 
-    def append_keyed(self, df: DataFrame, key_col: str, partition_by: list[str] | None = None) -> list[str]:
+    def append_keyed(self, df: DataFrame, key_col: str, partition_by: list[str] | None = None, keys: list | None = None) -> list[str]:
         """Append the rows whose ``key_col`` value (as text) is not yet committed, as
         one segment with one commit record per key; return the keys written.
 
-        A rerun with keys already committed writes nothing for them."""
+        A rerun with keys already committed writes nothing for them.  ``keys`` names
+        the values of ``df`` where they are known, which saves reading it for them."""
         done = self.committed_keys()
-        found = [r[0] for r in df.select(key_col).distinct().collect() if r[0] is not None]
+        found = [r[0] for r in df.select(key_col).distinct().collect() if r[0] is not None] if keys is None else keys
         fresh = {str(value): value for value in found if str(value) not in done}
         if not fresh:
             return []
-        keys = list(fresh)
         path = f"{self.root}/data/keys-{uuid.uuid4().hex}"
         rows = df.where(F.col(key_col).isin(*fresh.values())).select(*self.schema.fieldNames())
         if partition_by:
@@ -168,9 +168,9 @@ class AppendLog:
             clustered.write.mode("errorifexists").partitionBy(*copies).parquet(path)
         else:
             rows.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(k, path) for k in sorted(keys)], SEGMENT_SCHEMA)
+        record = self.spark.createDataFrame([(k, path) for k in sorted(fresh)], SEGMENT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.records_path)
-        return sorted(keys)
+        return sorted(fresh)
 
 
 SEGMENTED_COMMIT_SCHEMA = StructType([

@@ -1,27 +1,29 @@
 """The whole boiler job, run once for every complete consumption drop.
 
-A control marker names the day whose drop is complete. The drop is checked, its
-bad rows are set aside, and the status history, the boiler history and the boiler
-report gain its rows; then the vessel-by-date matrix is published anew and the
-drop is archived. A ledger row ends each run. Every table commits by drop, so a
-restart finishes what an interrupted run left and repeats nothing.
+A control marker names the day whose drop is complete. The drop is checked and archived
+once, and everything else follows from that copy: its bad rows are set aside, the status
+history, the boiler history and the boiler report gain its rows, and the sheets of the
+vessel-by-date matrix that hold its dates are published anew. A ledger row ends each
+run. Every table commits by drop, so a restart finishes what an interrupted run left
+and repeats nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tidewater.operators.consumption import boiler_history, boiler_rows, quarantine_split, with_reason
+from tidewater.operators.consumption import boiler_history, boiler_rows, with_reason
 from tidewater.plans.boiler import boiler_report
-from tidewater.plans.compliance import OK, drop_status, status_matrix
+from tidewater.plans.compliance import OK, drop_status, update_matrix
 from tidewater.schemas import BOILER_HISTORY, BOILER_REPORT, BOILER_RUN, CONSUMPTION_EVENTS, STATUS_HISTORY
 from tidewater.sources.files import archive_batch
-from tidewater.sources.history import AppendLog, VersionedTable
+from tidewater.sources.history import AppendLog
 from tidewater.streaming.markers import read_markers
 
 QUARANTINE = StructType(CONSUMPTION_EVENTS.fields + [StructField("reason", StringType(), True)])
+ARCHIVE = StructType([*QUARANTINE.fields, StructField("business_date", DateType(), True)])
 # The report is kept with the drop that each row came from.
 REPORT_ROWS = StructType([BOILER_HISTORY["drop_date"], *BOILER_REPORT.fields])
 
@@ -33,18 +35,10 @@ def state_tables(spark: SparkSession, state_root: str) -> dict[str, AppendLog]:
     return {name: AppendLog(spark, f"{state_root}/{name}", schema) for name, schema in schemas.items()}
 
 
-def publish_matrix(spark: SparkSession, status: DataFrame, root: str) -> None:
-    """Write the vessel-by-date matrix of the whole status history as the newest version."""
-    dates = sorted(r[0] for r in status.select("day").where("day is not null").distinct().collect())
-    matrix = status_matrix(status, dates)
-    VersionedTable(spark, root, matrix.schema).commit(matrix, None)
-
-
-def ledger_rows(drops: DataFrame, status: DataFrame, days: DataFrame) -> DataFrame:
+def ledger_rows(checked: DataFrame, status: DataFrame, days: DataFrame) -> DataFrame:
     """Per day of ``days``: its rows, bad rows and boiler rows, and the vessels with and without a report."""
-    marked = with_reason(drops).withColumn("boiler", F.lit(1))
-    boiler = boiler_rows(marked).groupBy("drop_date").agg(F.count("boiler").alias("boiler_rows"))
-    counts = marked.groupBy("drop_date").agg(F.count("boiler").alias("rows"), F.count("reason").alias("bad_rows"))
+    boiler = boiler_rows(checked).groupBy("drop_date").agg(F.count("*").alias("boiler_rows"))
+    counts = checked.groupBy("drop_date").agg(F.count("*").alias("rows"), F.count("reason").alias("bad_rows"))
     reported = status.groupBy("drop_date", "IMONo").agg(F.max((F.col("Report Status") == OK).cast("long")).alias("ok"))
     vessels = reported.groupBy("drop_date").agg(F.sum("ok").alias("vessels_ok"), F.sum(1 - F.col("ok")).alias("vessels_missing"))
     joined = days.join(counts, "drop_date", "left").join(boiler, "drop_date", "left").join(vessels, "drop_date", "left")
@@ -61,6 +55,7 @@ def run_boiler_daily(spark: SparkSession, landing: str, markers: str, fleet: Dat
                      checkpoint: str, drops_per_batch: int = 1) -> DataFrame:
     """Process every drop in ``landing`` whose marker is new; return the ledger."""
     tables = state_tables(spark, state_root)
+    archive = f"{state_root}/archive"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = tables["runs"].committed_keys()
@@ -68,17 +63,16 @@ def run_boiler_daily(spark: SparkSession, landing: str, markers: str, fleet: Dat
         if not days:
             return
         drops = spark.read.schema(CONSUMPTION_EVENTS).parquet(landing).where(F.col("drop_date").isin(days))
-        _, bad = quarantine_split(drops)
-        tables["quarantine"].append_keyed(bad, "drop_date")
-        tables["status_history"].append_keyed(drop_status(drops, fleet, F.lit(days).cast("array<date>")), "drop_date")
-        tables["boiler_history"].append_keyed(boiler_history(drops), "drop_date", partition_by=["drop_date"])
-        added = tables["boiler_history"].read().where(F.col("drop_date").isin(days))
-        tables["boiler_report"].append_keyed(boiler_report(added, "drop_date"), "drop_date")
-        status = tables["status_history"].read()
-        publish_matrix(spark, status, f"{state_root}/status_matrix")
-        archive_batch(drops, f"{state_root}/archive", "business_date", F.date_sub("drop_date", 1))
+        archive_batch(with_reason(drops), archive, "business_date", F.col("drop_date"))
+        checked = spark.read.schema(ARCHIVE).parquet(archive).where(F.col("business_date").isin(days)).drop("business_date")
+        tables["quarantine"].append_keyed(checked.where("reason is not null"), "drop_date", keys=days)
+        tables["status_history"].append_keyed(drop_status(checked, fleet, F.lit(days).cast("array<date>")), "drop_date", keys=days)
+        tables["boiler_history"].append_keyed(boiler_history(checked), "drop_date", partition_by=["drop_date"], keys=days)
+        tables["boiler_report"].append_keyed(boiler_report(boiler_history(checked), "drop_date"), "drop_date", keys=days)
+        status = tables["status_history"].read().where(F.col("drop_date").isin(days))
+        update_matrix(spark, status, f"{state_root}/status_matrix")
         named = spark.createDataFrame([(day,) for day in days], "drop_date date")
-        tables["runs"].append_keyed(ledger_rows(drops, status.where(F.col("drop_date").isin(days)), named), "drop_date")
+        tables["runs"].append_keyed(ledger_rows(checked, status, named), "drop_date", keys=days)
 
     query = (read_markers(spark, markers, drops_per_batch).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)

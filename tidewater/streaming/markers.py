@@ -20,8 +20,13 @@ MARKER_SCHEMA = StructType([StructField("run_date", DateType(), False)])
 
 
 def read_markers(spark: SparkSession, markers: str, markers_per_batch: int) -> DataFrame:
-    """The days named by control markers, as a stream of marker files."""
-    return spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", markers_per_batch).parquet(markers)
+    """The days named by control markers, as a stream of marker files.
+
+    By default Spark passes over files a week older than the newest one; a restored or
+    copied marker still has to start its job.
+    """
+    files = spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", markers_per_batch)
+    return files.option("maxFileAge", "36500d").parquet(markers)
 
 
 def extract_log(spark: SparkSession, state_root: str) -> AppendLog:
