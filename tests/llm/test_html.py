@@ -1,5 +1,8 @@
 """Main text of small pages written for the test."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from tidewater.llm.html import main_text, page_blocks
@@ -23,6 +26,8 @@ def text(html):
     ("<main><div class='has-comments'><form><article class='post has-comments'>a</article></form></div></main>", "a"),
     ("<form><div class='with-sidebar'><p>A long story</p><p>without marks</p><div id=sidebar>s</div></div></form><p>end</p>", "A long story\n\nwithout marks\n\nend"),
     ("<article>a</article><ol class=comments><li class=comment><article class='comment-body'>c</article></ol>", "a"),
+    ("<article><p class='market-share'>a</p><section id='related-work'>b</section><div class=share-buttons>c</div></article>", "a\n\nb"),
+    ("<div class='social-history'>a</div><div class='ad-slot-3'>b</div>", "a"),
     ("<template><article>t</article></template><p>x", "x"),
 ])
 def test_blocks(html, want):
@@ -42,3 +47,15 @@ def test_template_of_a_host_goes(spark):
     assert found[75][0] == "Same\n\n5"
     assert main_text(pages).count() == len(rows)
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_template_equals_counting_every_subtree(spark):
+    """Made-up pages of sections in random order; a section on ten pages or more of its host is template."""
+    rng = random.Random(4)
+    pages = [(k, f"https://{rng.choice('ab')}.example/{k}", rng.sample(range(40), rng.randrange(1, 12))) for k in range(60)]
+    hosts = Counter((url[:9], section) for _, url, sections in pages for section in sections)
+    rows = [(k, url, "".join(f"<div><p>Section {s}</p><p>more of it</p></div>" for s in sections)) for k, url, sections in pages]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, url, sections in pages:
+        assert found[k] == "\n\n".join(f"Section {s}\n\nmore of it" for s in sections if hosts[url[:9], s] < 10)
+    assert any(n >= 10 for n in hosts.values()) and any(n < 10 for n in hosts.values())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import words as w
+from tidewater.llm.tables import stored
 
 WINDOW = 13
 # Words of hits per 100 words of a document from which it counts as contaminated.
@@ -210,14 +211,19 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, item_column: str
     shorter; every word inside an occurrence counts as hit. `spans` are merged
     ranges of hit words, `items` the ids of the items found, as sorted strings
     (null ids read as empty). Null and empty texts hit nothing; rows that repeat
-    are each reported. The benchmark is broadcast in blocks of bounded size.
+    are each reported. The benchmark is broadcast in blocks of bounded size, one at a time.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item_column).cast("string"), F.col(text_column))
     rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(HITS).alias("hits"))
-    for phrases in list(_blocks(items)) or [_phrases([])]:
-        rows = rows.mapInArrow(_searcher(context.broadcast(phrases), text_column), rows.schema)
-    return rows
+    blocks = _blocks(items)
+    shared = context.broadcast(next(blocks, None) or _phrases([]))
+    for phrases in blocks:
+        # The hits of one block are stored before the next one is sent out.
+        rows = stored(rows.mapInArrow(_searcher(shared, text_column), rows.schema), "decontamination")
+        shared.destroy()
+        shared = context.broadcast(phrases)
+    return rows.mapInArrow(_searcher(shared, text_column), rows.schema)
 
 
 def _searcher(shared, text_column: str):

@@ -2,8 +2,8 @@
 
 A page is cut into blocks, each with the hashes of the element subtrees it lies
 in. Spark counts every subtree per host; those that recur on many different
-pages of a host are template and go. Elements that name their purpose, such as
-menus or forms, go at once, unless they are wrappers of the main content.
+pages of a host are template and go. Elements whose tag, role or whole name says that they
+are menus, forms or the like go at once, unless they are wrappers of the main content.
 """
 
 from __future__ import annotations
@@ -32,12 +32,16 @@ _BLOCKS = frozenset(
 )
 _DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
-# Words of class names and ids that tell what an element is for.
+# Words of class names and ids that tell what an element is for, and words that may stand beside them.
 _PURPOSES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs "
     "footer sidebar cookie cookies consent gdpr notice notices notification alert newsletter subscribe subscription share sharing social "
     "comment comments disqus replies related recommended popup modal overlay pagination pager login signup masthead".split()
 )
+_PLACES = frozenset(
+    "site page global top bottom left right header bar box block list item items link links wrapper wrap container content inner outer area widget "
+    "button buttons icons user users reader readers section panel slot unit text body title group row post posts main primary secondary".split()
+)
 _CONTENT = frozenset(("article", "main"))
 # Never shown, whatever they hold.
 _UNSEEN = frozenset(("script", "style", "template"))
@@ -49,6 +53,12 @@ _ENDS = {
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody thead tr td th figcaption caption article main".split())
 
 
+def _tells_purpose(name: str) -> bool:
+    """Whether a class name or id is about such a purpose as a whole: "share-buttons" is, "market-share" isn't."""
+    parts = {part for part in re.split(r"[^a-z]+", name) if part}
+    return not _PURPOSES.isdisjoint(parts) and parts <= _PURPOSES | _PLACES
+
+
 class _Page(HTMLParser):
     """Blocks of text, each with the numbers of its subtrees, and the hash of each subtree that may be template.
 
@@ -118,9 +128,7 @@ class _Page(HTMLParser):
         if tag in _DROPPED or tag == "header" and not self.content or "hidden" in attrs or attrs.get("role") in _ROLES:
             return True
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        if tag in _CONTENT:  # a comment or teaser by the first part of a name; "has-comments" tells of the page
-            return tag == "article" and any(re.split(r"[^a-z0-9]+", name)[0] in _PURPOSES for name in names.split())
-        return tag not in ("html", "body") and len(names) > 1 and not _PURPOSES.isdisjoint(re.split(r"[^a-z0-9]+", names))
+        return tag not in ("html", "body", "main") and any(map(_tells_purpose, names.split()))
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
