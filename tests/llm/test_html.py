@@ -54,8 +54,8 @@ def test_template_equals_counting_every_subtree(spark):
     rng = random.Random(4)
     pages = [(k, f"https://{rng.choice('ab')}.example/{k}", rng.sample(range(40), rng.randrange(1, 12))) for k in range(60)]
     hosts = Counter((url[:9], section) for _, url, sections in pages for section in sections)
-    rows = [(k, url, "".join(f"<div><p>Section {s}</p><p>more of it</p></div>" for s in sections)) for k, url, sections in pages]
+    rows = [(k, url, "".join(f"<div><p>Section {s}</p><p>more of {s}</p></div>" for s in sections)) for k, url, sections in pages]
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for k, url, sections in pages:
-        assert found[k] == "\n\n".join(f"Section {s}\n\nmore of it" for s in sections if hosts[url[:9], s] < 10)
+        assert found[k] == "\n\n".join(f"Section {s}\n\nmore of {s}" for s in sections if hosts[url[:9], s] < 10)
     assert any(n >= 10 for n in hosts.values()) and any(n < 10 for n in hosts.values())
