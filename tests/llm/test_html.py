@@ -52,7 +52,7 @@ def test_template_of_a_host_goes(spark):
 def test_template_equals_counting_every_subtree(spark):
     """Made-up pages of sections in random order; a section on ten pages or more of its host is template."""
     rng = random.Random(4)
-    pages = [(k, f"https://{rng.choice('ab')}.example/{k}", rng.sample(range(40), rng.randrange(1, 12))) for k in range(60)]
+    pages = [(k, f"https://{rng.choice('ab')}.example/{k}", rng.sample(range(40), rng.randrange(1, 12))) for k in range(130)]
     hosts = Counter((url[:9], section) for _, url, sections in pages for section in sections)
     rows = [(k, url, "".join(f"<div><p>Section {s}</p><p>more of {s}</p></div>" for s in sections)) for k, url, sections in pages]
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
