@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tidewater.plans import boiler, compliance, cylinder_oil, models, passages, reports, vessels
+from tidewater.plans import boiler, compliance, cylinder_oil, passages, reports, vessels
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -85,7 +85,7 @@ def test_marker_extract_scans_from_the_lookback_on(spark, sf0001):
         assert "GreaterThanOrEqual(reporttime,2026-11-28" in scan
 
 
-@pytest.mark.parametrize("job", [boiler.run_consumption_rate_outliers, models.run_consumption_anomaly_detector])
+@pytest.mark.parametrize("job", [boiler.run_consumption_rate_outliers, passages.run_sea_passages, vessels.run_vessel_month_report])
 def test_building_a_query_starts_no_job(spark, sf0001, job):
     group = f"build-{job.__name__}"
     spark.sparkContext.setJobGroup(group, group)
