@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import repeats
 
@@ -54,5 +56,21 @@ def test_removed_words_equal_plain_search(spark, monkeypatch, shard):
         assert want[k][1] or text == texts[k]
 
 
+def test_segments_of_a_hot_anchor_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_SHARE", 0.2)
+    rows = [(7, k % 2, k, 0, 1) for k in range(4000)] + [(k // 2, 5, k, 3, 1) for k in range(100, 2100)] + [(-k, 1, k, 9, 1) for k in range(1, 50)]
+    segments = spark.createDataFrame(rows, "anchor long, segment long, id long, start int, n int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = repeats.recurring_segments(segments, "repeats").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(r[:7] for r in found) == sorted([(*r, r[0] == 7, r[0] == 7) for r in rows[:6000]])
+    tasks = Counter(r.task for r in found)
+    assert len(tasks) > 4 and max(tasks.values()) < 2 * len(found) / len(tasks)
+
+
 def test_empty_table(spark):
     assert repeats.repeat_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -26,6 +26,8 @@ WINDOW = 20
 ANCHOR = 8
 # Anchors found more often are settled window by window, so that no shard outgrows its task.
 SHARD_SEGMENTS = 1000
+# Anchors of a larger share of the segments are looked up in every task: at most one in this share.
+HOT_SHARE = 0.001
 
 
 class SuffixAutomaton:
@@ -157,6 +159,23 @@ def _first_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32())], ["id", "start"])
 
 
+def recurring_segments(segments: DataFrame, job: str) -> DataFrame:
+    """Segments whose anchor recurs: whether different ones are `contested` around it, and whether it is `common`.
+
+    The few anchors that hold a large share of all segments are broadcast, and their
+    segments take a key of their own in the shuffle, so no task gets all of them.
+    """
+    sizes = segments.groupBy("anchor").agg(F.count("*").alias("size"), (F.min("segment") != F.max("segment")).alias("contested"))
+    sizes = stored(sizes.where("size > 1"), job)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    about = F.struct("contested", (F.col("size") > SHARD_SEGMENTS).alias("common"))
+    hot = sizes.where(F.col("size") > HOT_SHARE * total).select("anchor", about.alias("hot"))
+    spread = F.when(F.col("hot").isNull(), F.col("anchor")).otherwise(F.xxhash64("id", "start"))
+    keyed = segments.join(F.broadcast(hot), "anchor", "left").withColumn("key", spread)
+    found = keyed.join(sizes.select(F.col("anchor").alias("key"), about.alias("other")), "key", "left")
+    return found.withColumn("about", F.coalesce("hot", "other")).where("about is not null").select("anchor", "segment", "id", "start", "n", "about.*")
+
+
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Per id: `live` segments (start, n) whose anchor recurs, and the windows among them that stand `first`.
 
@@ -164,8 +183,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """
     job = "repeats"
     segments = texts.mapInArrow(_segments, "anchor long, segment long, id long, start int, n int")
-    recurring = segments.groupBy("anchor").agg(F.count("*").alias("size"), F.min("segment").alias("low"), F.max("segment").alias("high")).where("size > 1")
-    live = stored(segments.join(recurring, "anchor").selectExpr("anchor", "segment", "id", "start", "n", "low != high as contested", f"size > {SHARD_SEGMENTS} as common"), job)
+    live = stored(recurring_segments(segments, job), job)
     firsts = live.groupBy("anchor", "segment", "n", "contested", "common").agg(F.min(F.struct("id", "start")).alias("least"))
     firsts = firsts.select("anchor", "n", "contested", "common", "least.*")
 
