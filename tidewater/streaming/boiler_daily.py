@@ -10,6 +10,9 @@ and repeats nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -65,10 +68,21 @@ def run_boiler_daily(spark: SparkSession, landing: str, markers: str, fleet: Dat
         drops = spark.read.schema(CONSUMPTION_EVENTS).parquet(landing).where(F.col("drop_date").isin(days))
         archive_batch(with_reason(drops), archive, "business_date", F.col("drop_date"))
         checked = spark.read.schema(ARCHIVE).parquet(archive).where(F.col("business_date").isin(days)).drop("business_date")
-        tables["quarantine"].append_keyed(checked.where("reason is not null"), "drop_date", keys=days)
-        tables["status_history"].append_keyed(drop_status(checked, fleet, F.lit(days).cast("array<date>")), "drop_date", keys=days)
-        tables["boiler_history"].append_keyed(boiler_history(checked), "drop_date", partition_by=["drop_date"], keys=days)
-        tables["boiler_report"].append_keyed(boiler_report(boiler_history(checked), "drop_date"), "drop_date", keys=days)
+        history = boiler_history(checked)
+        gained = {
+            "quarantine": checked.where("reason is not null"),
+            "status_history": drop_status(checked, fleet, F.lit(days).cast("array<date>")),
+            "boiler_history": history,
+            "boiler_report": boiler_report(history, "drop_date"),
+        }
+
+        def append(name: str) -> None:
+            parts = ["drop_date"] if name == "boiler_history" else None
+            tables[name].append_keyed(gained[name], "drop_date", partition_by=parts, keys=days)
+
+        # None of these tables needs another one, so their small jobs share the cluster.
+        with ThreadPoolExecutor(len(gained)) as pool:
+            list(pool.map(inheritable_thread_target(spark)(append), gained))
         status = tables["status_history"].read().where(F.col("drop_date").isin(days))
         update_matrix(spark, status, f"{state_root}/status_matrix")
         named = spark.createDataFrame([(day,) for day in days], "drop_date date")
