@@ -7,6 +7,7 @@ from compare import assert_same_rows, duck_connection
 from tidewater.plans import boiler as b
 from tidewater.plans import compliance as cp
 from tidewater.plans import reference_sql
+from tidewater.sources.tables import Tables
 
 CASES = {
     "boiler_history": b.run_boiler_history,
@@ -138,3 +139,13 @@ def test_quarantine_job_writes_bad_rows_and_passes_the_rest(spark, sf001, scratc
     bad = spark.read.parquet(path)
     assert bad.count() > 0 and good.count() + bad.count() == events.count()
     assert good.columns == events.columns
+
+
+def test_repeated_rows_are_dropped_in_tasks_that_follow_the_feed(spark, sf001):
+    """Made-up repeats: zeros of either sign and nulls count as equal."""
+    feed = Tables(spark, sf001).consumption_events.limit(2000).localCheckpoint()
+    signed = feed.limit(50).withColumns({"ave_output": F.lit(0.0), "oil_name": F.lit(None).cast("string")})
+    rows = feed.unionByName(feed).unionByName(signed).unionByName(signed.withColumn("ave_output", F.lit(-0.0)))
+    found = b.distinct_rows(rows, rows_per_task=50)
+    assert found.rdd.getNumPartitions() == 4100 // 50
+    assert found.count() == rows.dropDuplicates().count() == feed.distinct().count() + signed.distinct().count()

@@ -138,9 +138,27 @@ def run_consumption_quarantine(spark: SparkSession, root: str, quarantine_path:
     return spark.read.schema(schema).parquet(path)
 
 
+# A task that drops repeated rows holds its distinct rows in memory, about 1 KB each.
+DEDUP_ROWS_PER_TASK = 200_000
+# Spark writes a shuffle of up to 200 partitions straight to disk; for more, it gathers each
+# input split in memory. So only feeds that need it to keep tasks at 2 million rows get more.
+DIRECT_PARTITIONS = 200
+
+
+def distinct_rows(events: DataFrame, rows_per_task: int = DEDUP_ROWS_PER_TASK) -> DataFrame:
+    """Distinct rows of the feed, all columns compared.
+
+    Rows are dealt out by their values before any are compared, to as many tasks as their
+    number needs; comparing them where they are read would hold whole input splits in memory.
+    """
+    rows = events.count()
+    tasks = max(min(-(-rows // rows_per_task), DIRECT_PARTITIONS), -(-rows // (10 * rows_per_task)),
+                events.sparkSession.sparkContext.defaultParallelism)
+    return events.repartition(tasks, *events.columns).distinct()
+
+
 def run_consumption_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct rows of the feed, all columns compared."""
-    return _events(spark, root).distinct()
+    return distinct_rows(_events(spark, root))
 
 
 # --------------------------------------------------------------- voyages
