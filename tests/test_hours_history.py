@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tidewater.operators.hours import HOURS_COLUMNS, lag_and_duration, propelling_hours, restate, restate_seeded, seeded_lag_and_duration
+from tidewater.plans import hours_history
 from tidewater.plans.hours_history import HoursHistory
 
 REPORT = "eventid long, imono long, reporttime timestamp_ntz, spantype int, spantime timestamp_ntz"
@@ -72,3 +73,24 @@ def test_carried_span_type_gives_the_true_hours(spark, tmp_path):
     expected = restate_seeded(propelling_hours(start), increment)
     history.replace_tail(seeded_lag_and_duration(increment, history.carry(cut)), cut, "b")
     same(history.read(), expected)
+
+
+def test_updates_run_in_small_tasks_and_keep_days_together(spark, tmp_path, monkeypatch):
+    """A task gets few rows, however many an update has; the session's settings return afterwards."""
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = [spark.conf.get(key) for key in keys]
+    monkeypatch.setattr(hours_history, "ROWS_PER_TASK", 2)
+    history = HoursHistory(spark, str(tmp_path))
+    commit, seen = history.table.commit_tail, []
+
+    def watched(*args):
+        seen.append([spark.conf.get(key) for key in keys])
+        return commit(*args)
+
+    monkeypatch.setattr(history.table, "commit_tail", watched)
+    start = reports(spark, 1, 9, 0)
+    history.apply(lag_and_duration(start), "a")
+    assert seen == [[str(max(start.count() // 2, int(before[0]))), "8m"]]
+    assert [spark.conf.get(key) for key in keys] == before
+    days = [file.parent for file in Path(tmp_path).glob("segments/*/report_day=*/*.parquet")]
+    assert len(days) == len(set(days)) > 5

@@ -18,9 +18,12 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from tidewater.functions.durations import duration_seconds
 from tidewater.operators.hours import CUMU_SECONDS_TYPE, with_totals
 from tidewater.schemas import HOURS_HISTORY
+from tidewater.session import small_shuffle_tasks
 from tidewater.sources.history import SegmentedHistory
 
 DAY = "report_day"
+# An update sorts its rows several times in a task, at 1 to 3 KB a row in all.
+ROWS_PER_TASK = 150_000
 
 
 class HoursHistory:
@@ -30,6 +33,7 @@ class HoursHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = HOURS_HISTORY, tie_cols: tuple[str, ...] = ("eventid",)):
+        self.spark = spark
         self.columns = schema.fieldNames()
         self.tie_cols = tie_cols
         self.table = SegmentedHistory(spark, root, StructType([*schema.fields, StructField("CumuSeconds", DecimalType(38, 6), True)]), DAY)
@@ -76,16 +80,21 @@ class HoursHistory:
         return grid.join(days, ["imono", DAY], "left").select(
             "imono", DAY, seconds.cast(CUMU_SECONDS_TYPE).alias("CumuSeconds"), latest["spantype"].alias("spantype"))
 
-    def replace_tail(self, increment: DataFrame, cut: dt.datetime | None, progress: str) -> None:
+    def replace_tail(self, increment: DataFrame, cut: dt.datetime | None, progress: str, rows: int | None = None) -> None:
         """Commit the history's rows before `cut` followed by `increment`, with totals.
 
         `increment` has LastSpanType and PropHours and no time before `cut`. Without a
-        cutoff only the progress is noted.
+        cutoff only the progress is noted. `rows` is its number of rows, if known.
         """
         if cut is None:
             note = f"{progress} {self.closed or ''}".strip()
             self.current = self.table.commit_tail(None, None, note, self.current)
             return
+        rows = increment.count() if rows is None else rows
+        with small_shuffle_tasks(self.spark, rows // ROWS_PER_TASK):
+            self._commit_tail(increment, cut, progress)
+
+    def _commit_tail(self, increment: DataFrame, cut: dt.datetime, progress: str) -> None:
         increment = increment.persist()
         last_day = increment.select(F.to_date(F.max("reporttime"))).first()[0] or cut.date()
         carry = self.carry(cut)
@@ -99,9 +108,12 @@ class HoursHistory:
 
     def apply(self, increment: DataFrame, progress: str) -> None:
         """Replace the tail from the increment's earliest report time on; an increment without times changes nothing."""
-        self.replace_tail(increment, increment.select(F.min("reporttime")).first()[0], progress)
+        with small_shuffle_tasks(self.spark):
+            cut, rows = increment.select(F.min("reporttime"), F.count("*")).first()
+        self.replace_tail(increment, cut, progress, rows)
 
     def compact(self) -> None:
         """Store the history as one piece again; run it now and then, apart from the daily update."""
         if self.current:
-            self.current = self.table.compact(self.current)
+            with small_shuffle_tasks(self.spark):
+                self.current = self.table.compact(self.current)

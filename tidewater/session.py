@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,28 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2
     return max(minimum, -(-input_bytes // target_bytes))
 
 
+# Size up to which adaptive execution merges shuffle partitions inside small_shuffle_tasks().
+SMALL_TASK_SIZE = "8m"
+
+
+@contextmanager
+def small_shuffle_tasks(spark: SparkSession, partitions: int = 400) -> Iterator[None]:
+    """Jobs started inside the block shuffle to at least ``partitions`` partitions, merged only up to a few MB.
+
+    For jobs whose tasks sort their rows several times, which takes many times the memory of
+    the shuffled bytes. The session's own settings hold again afterwards.
+    """
+    number, merged = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {key: spark.conf.get(key) for key in (number, merged)}
+    spark.conf.set(number, str(max(partitions, int(before[number]))))
+    spark.conf.set(merged, SMALL_TASK_SIZE)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -240,8 +240,9 @@ class SegmentedHistory:
 
     def _write_segment(self, df: DataFrame, version: int) -> str:
         path = f"{self.root}/segments/v{version:08d}-{uuid.uuid4().hex}"
-        (df.select(*self.stored_schema.fieldNames()).write.mode("errorifexists")
-           .partitionBy(self.day_column).parquet(path))
+        # Files follow the size of each day, not the number of tasks.
+        clustered = df.select(*self.stored_schema.fieldNames()).hint("rebalance", F.col(self.day_column))
+        clustered.write.mode("errorifexists").partitionBy(self.day_column).parquet(path)
         return path
 
     def _record(self, version: int, segments, progress: str | None) -> SegmentedCommit:
