@@ -1,6 +1,7 @@
 """Whole jobs: the daily cylinder-oil run, the CSV round trip and the sliced read."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ def test_daily_run_matches_reference_and_reruns(spark, root, scratch):
     assert_same_rows(first, duck_connection(root), reference_sql("cylinder_oil_daily_run"))
     second = cylinder_oil_daily_run(spark, root, state)
     _same(first, second)
+    # Every day of the enriched history is written together, whatever the number of tasks.
+    days = [file.parent for file in Path(state).glob("history/segments/*/report_day=*/*.parquet")]
+    assert len(days) == len(set(days)) > 0
     archive = spark.read.parquet(os.path.join(state, "archive"))
     assert [r[0].isoformat() for r in archive.select("archive_date").distinct().collect()] == ["2026-12-30"]
 
