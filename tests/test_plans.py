@@ -91,3 +91,20 @@ def test_building_a_query_starts_no_job(spark, sf0001, job):
     spark.sparkContext.setJobGroup(group, group)
     job(spark, sf0001)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+READING_JOBS = {
+    "extract": lambda t: cylinder_oil.noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info, t.code_master),
+    "oil": lambda t: reports.cylinder_oil_consumed(t.noon_reports, t.engine_info, t.feed_rate),
+    "coverage": lambda t: reports.feed_rate_coverage(t.noon_reports, t.feed_rate),
+    "near_miss": lambda t: reports.feed_rate_near_miss(t.noon_reports, t.feed_rate),
+}
+
+
+@pytest.mark.parametrize("name", sorted(READING_JOBS))
+def test_readings_are_never_broadcast(spark, sf0001, name):
+    """Even small files of readings are joined by sorting, since their size says little about the memory they take."""
+    text = plan_text(READING_JOBS[name](_tables(spark, sf0001)))
+    keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(.*)\]", text)
+    assert not [k for k in keys if re.search("eventid|reporttime|bucket", k)]
+    assert "SortMergeJoin" in text

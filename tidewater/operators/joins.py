@@ -22,6 +22,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark ``df``, a table that grows with the reports, to be joined by sorting both sides.
+
+    Left alone, the planner broadcasts whatever has small files, and a few MB of
+    well-compressed readings take over a GB in every task.
+    """
+    return df.hint("merge")
+
+
 # Code columns of the vessel registry, the dictionary domain each is decoded in,
 # and the name of the decoded column.
 VESSEL_CODE_SPECS = [

@@ -27,11 +27,11 @@ from tidewater.operators.hours import (
     vessel_carry,
     with_totals,
 )
-from tidewater.operators.joins import broadcast_if_small, decode_codes
+from tidewater.operators.joins import broadcast_if_small, decode_codes, never_broadcast
 from tidewater.operators.replay import replay_runs
 from tidewater.plans.hours_history import HoursHistory
 from tidewater.schemas import CO_INCREMENT
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, small_shuffle_tasks
 from tidewater.sources.tables import Tables
 
 DEFAULT_RUN_DATE = "2026-12-31"
@@ -77,8 +77,8 @@ def enrich_reports(reports: DataFrame, engine_info: DataFrame, feed_rate: DataFr
     if min_time is not None:
         feed = feed.where(F.col("reporttime") >= min_time)
     out = (reports.select("eventid", "imono", "reporttime", "spantime", "spantype")
-                  .join(engine, "eventid", "left")
-                  .join(feed, ["imono", "reporttime"], "left")
+                  .join(never_broadcast(engine), "eventid", "left")
+                  .join(never_broadcast(feed), ["imono", "reporttime"], "left")
                   .join(broadcast_if_small(directory), "imono", "left"))
     return out.select(*EXTRACT_COLUMNS)
 
@@ -170,7 +170,9 @@ def write_increment(spark: SparkSession, source_root: str, state_root: str, run_
     path = f"{state_root}/increments/{run_date}-{uuid.uuid4().hex}"
     extract = noon_report_extract(t.noon_reports, t.engine_info, t.feed_rate, t.vessel_info,
                                   t.code_master, run_date)
-    extract.write.mode("errorifexists").parquet(path)
+    # The engine readings have no time, so all of them are sorted for the join.
+    with small_shuffle_tasks(spark):
+        extract.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -275,8 +277,8 @@ def extract_for_markers(noon_reports: DataFrame, engine_info: DataFrame, feed_ra
     engine = engine_info.select("eventid", "aveoutput")
     feed = feed_rate.where(in_reach).select("imono", "reporttime", F.col("qa").alias("FeedRate"))
     out = (paired.select("run_date", "eventid", "imono", "reporttime", "spantime", "spantype")
-                 .join(engine, "eventid", "left")
-                 .join(feed, ["imono", "reporttime"], "left")
+                 .join(never_broadcast(engine), "eventid", "left")
+                 .join(never_broadcast(feed), ["imono", "reporttime"], "left")
                  .join(broadcast_if_small(directory.select("imono", "vesselname", "VesselKind")),
                        "imono", "left"))
     return out.select(*MARKER_COLUMNS)

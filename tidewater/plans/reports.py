@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import month_start, parse_event_date
 from tidewater.functions.ids import imo_number
 from tidewater.operators.hours import KEPT_EVENT_TYPES, kept_reports
-from tidewater.operators.joins import VESSEL_CODE_SPECS, broadcast_if_small
+from tidewater.operators.joins import VESSEL_CODE_SPECS, broadcast_if_small, never_broadcast
 from tidewater.operators.sequence import chunked_lag, day_chunk
 from tidewater.plans.cylinder_oil import propelling_hours_full
 from tidewater.schemas import NOON_REPORTS
@@ -59,7 +59,7 @@ def propelling_share_monthly(noon_reports: DataFrame) -> DataFrame:
 def engine_output_daily(noon_reports: DataFrame, engine_info: DataFrame) -> DataFrame:
     """Mean main-engine output per vessel and day at sea (inner join; repeats multiply)."""
     sea = _timed_kept(noon_reports).where(F.col("spantype") == AT_SEA).select("eventid", "imono", "reporttime")
-    joined = sea.join(engine_info.select("eventid", "aveoutput"), "eventid")
+    joined = sea.join(never_broadcast(engine_info.select("eventid", "aveoutput")), "eventid")
     agg = joined.groupBy("imono", F.to_date("reporttime").alias("report_date")).agg(
         F.avg("aveoutput").alias("avg_output"), F.count("aveoutput").alias("readings"))
     return agg.where(F.col("readings") > 0)
@@ -112,8 +112,8 @@ def propelling_hours_by_vessel_kind(noon_reports: DataFrame, vessel_info: DataFr
 def _lubricated_hours(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame) -> DataFrame:
     """Propelling hours with the engine output of the report and the feed rate at its exact time."""
     h = _hours_timed(noon_reports).select("eventid", "imono", "reporttime", "NewPropHours")
-    return (h.join(engine_info.select("eventid", "aveoutput"), "eventid")
-             .join(feed_rate.select("imono", "reporttime", "qa"), ["imono", "reporttime"]))
+    return (h.join(never_broadcast(engine_info.select("eventid", "aveoutput")), "eventid")
+             .join(never_broadcast(feed_rate.select("imono", "reporttime", "qa")), ["imono", "reporttime"]))
 
 
 def cylinder_oil_consumed(noon_reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def _sea_reports(noon_reports: DataFrame) -> DataFrame:
 def feed_rate_coverage(noon_reports: DataFrame, feed_rate: DataFrame) -> DataFrame:
     """Share of at-sea reports per vessel with a feed reading at exactly the report time."""
     keys = feed_rate.select("imono", "reporttime").distinct().withColumn("hit", F.lit(1))
-    marked = _sea_reports(noon_reports).select("imono", "reporttime").join(keys, ["imono", "reporttime"], "left")
+    marked = _sea_reports(noon_reports).select("imono", "reporttime").join(never_broadcast(keys), ["imono", "reporttime"], "left")
     agg = marked.groupBy("imono").agg(F.count(F.lit(1)).alias("sea_reports"),
                                       F.count("hit").alias("matched"))
     return agg.withColumn("share", F.col("matched") / F.col("sea_reports"))
@@ -186,7 +186,7 @@ def feed_rate_near_miss(noon_reports: DataFrame, feed_rate: DataFrame,
     readings = feed_rate.select(F.col("imono"), F.col("reporttime").alias("nearest_time"), "qa",
                                 _micros("reporttime").alias("f_us"))
     readings = readings.withColumn("bucket", F.floor(F.col("f_us") / width))
-    pairs = (reports.join(readings, ["imono", "bucket"])
+    pairs = (reports.join(never_broadcast(readings), ["imono", "bucket"])
                     .withColumn("gap_us", F.abs(F.col("f_us") - F.col("r_us")))
                     .where(F.col("gap_us") <= width))
     per_time = pairs.groupBy("eventid", "imono", "reporttime", "nearest_time", "gap_us").agg(
