@@ -10,6 +10,7 @@ from tidewater.plans.boiler import boiler_report
 from tidewater.plans.compliance import missing_report_history, read_matrix, status_matrix, update_matrix
 from tidewater.operators.consumption import boiler_history
 from tidewater.schemas import CONSUMPTION_EVENTS
+from tidewater.streaming import boiler_daily
 from tidewater.streaming.boiler_daily import run_boiler_daily, state_tables
 
 ONE, TWO = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
@@ -105,3 +106,19 @@ def test_matrix_keeps_the_sheets_of_other_months(spark, scratch):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     sheets = spark.read.parquet(f"{root}/commits").groupBy("progress").count().collect()
     assert {r.progress: r["count"] for r in sheets} == {"2024-01": 2, "2024-02": 1}
+
+
+def test_values_are_checked_in_compiled_methods(spark, events, fleet, tmp_path, monkeypatch):
+    """The JVM interprets methods of over 8,000 bytes, so none may check the values; the session's setting returns."""
+    key, seen, archive = "spark.sql.codegen.hugeMethodLimit", [], boiler_daily.archive_batch
+    before = spark.conf.get(key)
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(key)))
+        archive(*args)
+
+    monkeypatch.setattr(boiler_daily, "archive_batch", watched)
+    events.write.parquet(f"{tmp_path}/landing")
+    spark.createDataFrame([(ONE,)], "run_date date").write.parquet(f"{tmp_path}/markers")
+    run_boiler_daily(spark, f"{tmp_path}/landing", f"{tmp_path}/markers", fleet, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert seen == [8000] and spark.conf.get(key) == before

@@ -8,8 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import (
+    DAY_FIRST_PATTERN,
+    ISO_DATE_PATTERN,
+    OFFSET_TIMESTAMP_PATTERN,
     format_utc_instant,
     normalize_event_date,
+    parse_event_date,
     parse_history_time,
     parse_offset_timestamp,
 )
@@ -239,3 +243,16 @@ def test_exact_median_of_a_hot_key_with_many_values(spark):
     df = spark.createDataFrame([(k, v) for k, some in values.items() for v in some], "k string, v double")
     found = {r.k: r.m for r in exact_median(df, "k", "v", "m").collect()}
     assert found == {k: statistics.median(some) for k, some in values.items()}
+
+
+def test_plain_dates_and_times_read_as_their_patterns_say(spark):
+    """Made-up values, many of them wrong on purpose."""
+    days = ["05-01-2024", "5-1-2024", "31-02-2024", "29-02-2024", "29-02-2023", "2024-02-29", "2024-13-01", "2024-1-5", "00-01-2024", "05-01-2024\n", ""]
+    clocks = ["17:35:40", "17:35:40.0000000", "17:35:40.123456789", "24:00:00", "23:59:60"]
+    times = [f"{day} {clock} {zone}" for day in days for clock in clocks for zone in ("+09:00", "-03:30", "-00:00", "+18:01", "+09:60", "+09:00\n")]
+    rows = spark.createDataFrame([(text,) for text in [*days, *times, None]], "c string")
+    by_pattern = F.coalesce(F.try_to_date("c", DAY_FIRST_PATTERN), F.try_to_date("c", ISO_DATE_PATTERN))
+    time_by_pattern = F.try_to_timestamp("c", F.lit(OFFSET_TIMESTAMP_PATTERN))
+    found = rows.select(parse_event_date("c"), by_pattern, parse_offset_timestamp("c"), time_by_pattern).collect()
+    assert all(r[0] == r[1] and r[2] == r[3] for r in found)
+    assert sum(r[0] is not None for r in found) == 5 and sum(r[2] is not None for r in found) == 9

@@ -11,6 +11,11 @@ OFFSET_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] XXX"
 # Day-first event dates ('05-01-2024', '5-1-2024') and the ISO spelling whole drops use.
 DAY_FIRST_PATTERN = "d-M-yyyy"
 ISO_DATE_PATTERN = "yyyy-M-d"
+# Nearly all values are written in one of these plain forms, which a cast reads several times
+# faster than a pattern does; the patterns read the others.
+PLAIN_OFFSET_TIMESTAMP = r"^[12]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})? [+-]\d\d:\d\d\z"
+PLAIN_DAY_FIRST = r"^\d\d-\d\d-[12]\d{3}\z"
+PLAIN_ISO_DATE = r"^[12]\d{3}-\d\d-\d\d\z"
 # How event dates are written back out.
 EVENT_DATE_OUT_PATTERN = "dd-MM-yyyy"
 # Day-first form of stored history times.
@@ -24,8 +29,10 @@ def _c(c: Column | str) -> Column:
 def parse_event_date(c: Column | str) -> Column:
     """Event date parsed per row: day first, else year first; impossible dates give null."""
     c = _c(c)
-    return F.coalesce(F.try_to_date(c, DAY_FIRST_PATTERN),
-                      F.try_to_date(c, ISO_DATE_PATTERN))
+    year_first = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return (F.when(c.rlike(PLAIN_DAY_FIRST), year_first.try_cast("date"))
+             .when(c.rlike(PLAIN_ISO_DATE), c.try_cast("date"))
+             .otherwise(F.coalesce(F.try_to_date(c, DAY_FIRST_PATTERN), F.try_to_date(c, ISO_DATE_PATTERN))))
 
 
 def format_event_date(d: Column | str) -> Column:
@@ -44,7 +51,8 @@ def parse_offset_timestamp(c: Column | str) -> Column:
     The pattern would also take 'Z' for the offset, which the feed's form doesn't allow.
     """
     c = _c(c)
-    return F.when(~c.endswith("Z"), F.try_to_timestamp(c, F.lit(OFFSET_TIMESTAMP_PATTERN)))
+    return (F.when(c.rlike(PLAIN_OFFSET_TIMESTAMP), c.try_cast("timestamp"))
+             .when(~c.endswith("Z"), F.try_to_timestamp(c, F.lit(OFFSET_TIMESTAMP_PATTERN))))
 
 
 def coerce_timestamp_ntz(c: Column | str) -> Column:
@@ -80,9 +88,4 @@ def format_utc_instant(c: Column | str) -> Column:
     """An instant as 'yyyy-MM-dd HH:mm:ss+00:00' text (UTC session zone), with a
     six-digit fraction when it is not zero."""
     c = _c(c)
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "SSSSSS")
-    zone = F.date_format(c, "xxx")
-    return F.when(c.isNull(), F.lit(None)).when(
-        frac == "000000", F.concat(whole, zone)
-    ).otherwise(F.concat(whole, F.lit("."), frac, zone))
+    return F.replace(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"), F.lit(".000000"), F.lit(""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,16 +53,11 @@ SMALL_TASK_SIZE = "8m"
 
 
 @contextmanager
-def small_shuffle_tasks(spark: SparkSession, partitions: int = 400) -> Iterator[None]:
-    """Jobs started inside the block shuffle to at least ``partitions`` partitions, merged only up to a few MB.
-
-    For jobs whose tasks sort their rows several times, which takes many times the memory of
-    the shuffled bytes. The session's own settings hold again afterwards.
-    """
-    number, merged = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = {key: spark.conf.get(key) for key in (number, merged)}
-    spark.conf.set(number, str(max(partitions, int(before[number]))))
-    spark.conf.set(merged, SMALL_TASK_SIZE)
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Settings for the jobs started inside the block; the session's own hold again afterwards."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -70,6 +65,25 @@ def small_shuffle_tasks(spark: SparkSession, partitions: int = 400) -> Iterator[
             spark.conf.set(key, value)
 
 
+def compiled_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs started inside the block run no generated method that is too long for the JVM to compile.
+
+    For rows with very many expressions: their one long method would be interpreted, which
+    takes several times as long. HotSpot compiles methods of up to 8,000 bytes.
+    """
+    return _settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
+def small_shuffle_tasks(spark: SparkSession, partitions: int = 400) -> AbstractContextManager[None]:
+    """Jobs started inside the block shuffle to at least ``partitions`` partitions, merged only up to a few MB.
+
+    For jobs whose tasks sort their rows several times, which takes many times the memory of
+    the shuffled bytes.
+    """
+    number, merged = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    return _settings(spark, {number: str(max(partitions, int(spark.conf.get(number)))), merged: SMALL_TASK_SIZE})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

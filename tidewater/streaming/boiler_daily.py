@@ -21,6 +21,7 @@ from tidewater.operators.consumption import boiler_history, boiler_rows, with_re
 from tidewater.plans.boiler import boiler_report
 from tidewater.plans.compliance import OK, drop_status, update_matrix
 from tidewater.schemas import BOILER_HISTORY, BOILER_REPORT, BOILER_RUN, CONSUMPTION_EVENTS, STATUS_HISTORY
+from tidewater.session import compiled_methods
 from tidewater.sources.files import archive_batch
 from tidewater.sources.history import AppendLog
 from tidewater.streaming.markers import read_markers
@@ -66,7 +67,8 @@ def run_boiler_daily(spark: SparkSession, landing: str, markers: str, fleet: Dat
         if not days:
             return
         drops = spark.read.schema(CONSUMPTION_EVENTS).parquet(landing).where(F.col("drop_date").isin(days))
-        archive_batch(with_reason(drops), archive, "business_date", F.col("drop_date"))
+        with compiled_methods(spark):
+            archive_batch(with_reason(drops), archive, "business_date", F.col("drop_date"))
         checked = spark.read.schema(ARCHIVE).parquet(archive).where(F.col("business_date").isin(days)).drop("business_date")
         history = boiler_history(checked)
         gained = {
