@@ -1,12 +1,14 @@
 """Held-out accuracy of the language and toxicity models, and their odd rows."""
 
 import random
+import tracemalloc
 import zlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import identify_languages
-from tidewater.llm.toxicity import score_toxicity
+from tidewater.llm.toxicity import fit_words, score_toxicity
 
 
 def test_languages_of_held_out_texts(spark, sf001):
@@ -66,3 +68,16 @@ def test_rare_insults_and_insults_quoted_in_clean_texts(spark):
     held = [r for r in score_toxicity(docs.drop("toxic"), docs.drop("text")).collect() if r.held_out and r.doc_id not in quoting]
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in held) > 0.97 * len(held)
     assert all(r.predicted for r in held if r.doc_id in rare) and any(r.doc_id in rare for r in held)
+
+
+def test_fitting_words_never_holds_all_their_features():
+    """Invented words; 10,000 rows of 4,096 features would take 164 MB."""
+    random.seed(4)
+    words = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randrange(3, 12))) for _ in range(10_000)]
+    target = np.where(np.arange(len(words)) % 4 == 0, 1.0, -1.0)
+    tracemalloc.start()
+    try:
+        fit_words(words, target, np.full(len(words), 1 / len(words)))
+        assert tracemalloc.get_traced_memory()[1] < 160e6
+    finally:
+        tracemalloc.stop()

@@ -24,6 +24,8 @@ from tidewater.llm.tables import stored
 # Labelled texts that the machine is fitted on, at most about this many.
 SAMPLE = 8000
 LANDMARKS = 600
+# Words, and bytes of words, whose features are held at once while fitting.
+BLOCK, BLOCK_BYTES = 512, 1 << 18
 # Times that the machine is fitted anew on the worst word of each text.
 ROUNDS = 3
 # A word that marks toxic texts is so many times as frequent there as in the others.
@@ -73,12 +75,15 @@ def _lengths(words: w.Words) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1))
 
 
-def _features(words: w.Words) -> np.ndarray:
-    """A row of scaled subsequence weights per word, over hashed subsequences (for fitting only)."""
-    out = np.zeros((len(words.starts), SYMBOLS**2), np.float32)
-    for word, number, weight in _subsequences(words):
-        np.add.at(out, (word, _folded(number)), np.float32(weight))
-    return out / _lengths(words)[:, None].astype(np.float32)
+def _features(words: pa.Array) -> Iterator[np.ndarray]:
+    """A row of scaled subsequence weights per word, over hashed subsequences (for fitting only), in blocks of words."""
+    for batch in w.sliced([pa.RecordBatch.from_arrays([words], ["word"])], "word", BLOCK_BYTES, BLOCK):
+        block = w.words_of(batch.column("word"))
+        out = np.zeros((len(block.starts), SYMBOLS**2), np.float32)
+        for word, number, weight in _subsequences(block):
+            np.add.at(out, (word, _folded(number)), np.float32(weight))
+        out /= _lengths(block)[:, None].astype(np.float32)
+        yield out
 
 
 def _folded(numbers: np.ndarray) -> np.ndarray:
@@ -111,25 +116,32 @@ def fit_words(words: list[str], target: np.ndarray, cost: np.ndarray) -> Toxicit
     """A linear machine with squared hinge loss over the Nyström coordinates of the words.
 
     `target` is 1 or -1 for each word, and `cost` its share of the loss; a word may stand on both sides.
+    Only the coordinates are held for all words; their features are several times as wide.
     """
-    features = _features(w.words_of(pa.array(words, pa.string())))
+    texts = pa.array(words, pa.string())
     bad, good = np.flatnonzero(target > 0), np.flatnonzero(target < 0)
     random = np.random.default_rng(3)
     picked = np.concatenate([random.permutation(bad)[: LANDMARKS // 2], random.permutation(good)[: LANDMARKS // 2]])
-    landmarks = features[picked]
+    landmarks = np.concatenate(list(_features(texts.take(pa.array(picked)))))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     some = values > 1e-4 * values[-1]
     root = vectors[:, some] / np.sqrt(values[some])
-    points = features @ (landmarks.T @ root)
-    beta, offset = np.zeros(points.shape[1]), 0.0
+    axes = landmarks.T @ root
+    points, done = np.ones((len(words), axes.shape[1] + 1)), 0  # the last column is for the offset
+    for block in _features(texts):
+        points[done : done + len(block), :-1] = block @ axes
+        done += len(block)
+    beta, offset = np.zeros(axes.shape[1]), 0.0
     ridge = 1e-4
     for _ in range(30):  # Newton steps over the words within the margin
-        slack = 1 - target * (points @ beta + offset)
-        use = slack > 0
-        inner = np.column_stack([points[use], np.ones(use.sum())])
-        scaled = inner * cost[use][:, None]
-        left = inner.T @ scaled + ridge * np.eye(inner.shape[1])
-        new = np.linalg.solve(left, scaled.T @ target[use])
+        use = np.flatnonzero(target * (points @ np.append(beta, offset)) < 1)
+        left, right = ridge * np.eye(points.shape[1]), np.zeros(points.shape[1])
+        for start in range(0, len(use), BLOCK):
+            rows = use[start : start + BLOCK]
+            scaled = points[rows] * cost[rows][:, None]
+            left += points[rows].T @ scaled
+            right += scaled.T @ target[rows]
+        new = np.linalg.solve(left, right)
         if np.allclose(new[:-1], beta, atol=1e-6):
             break
         beta, offset = 0.5 * beta + 0.5 * new[:-1], 0.5 * offset + 0.5 * new[-1]
